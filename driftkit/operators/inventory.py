@@ -229,3 +229,41 @@ def version_history(reports: DataFrame) -> DataFrame:
         .where((F.col("_rn") > 1) & ~F.col("previous_version").eqNullSafe(F.col("file_version")))
         .select(*FILE_KEY, "reported_at", "previous_version", "file_version")
     )
+
+
+VERSIONS_SCHEMA = (
+    "host string, directory string, file_name string, file_version string, product_version string, "
+    "file_description string, product_name string, failed boolean"
+)
+
+
+def _read_versions(batches):
+    import pandas as pd
+
+    from driftkit.functions.pe_version import MalformedVersion, read_version_strings
+
+    keys = ("FileVersion", "ProductVersion", "FileDescription", "ProductName")
+    for pdf in batches:
+        columns: dict[str, list] = {c: [] for c in (*VERSION_COLUMNS, "failed")}
+        for content in pdf["content"]:
+            try:
+                found, failed = read_version_strings(content), False
+            except MalformedVersion:
+                found, failed = dict.fromkeys(keys), True
+            for column, key in zip(VERSION_COLUMNS, keys):
+                columns[column].append(found[key])
+            columns["failed"].append(failed)
+        out = pdf[list(FILE_KEY)].reset_index(drop=True)
+        yield pd.concat([out, pd.DataFrame(columns)], axis=1)
+
+
+def extract_versions(binaries: DataFrame) -> DataFrame:
+    """Version strings read from each collected library's bytes; one row per file.
+
+    ``binaries`` has ``host``, ``directory``, ``file_name`` and ``content``.
+    A malformed version block marks that row ``failed`` with NULL versions;
+    a file without version data is read successfully with NULL versions.
+    The bytes are parsed in Arrow batches inside the tasks and dropped there,
+    so they never reach a shuffle.
+    """
+    return binaries.select(*FILE_KEY, "content").mapInPandas(_read_versions, VERSIONS_SCHEMA)
