@@ -220,12 +220,16 @@ def field_targets(dictionary: DataFrame, mapping: DataFrame) -> DataFrame:
     )
 
 
-def _split_moves(dictionary: DataFrame, mapping: DataFrame):
+def _mark_blocked(dictionary: DataFrame, mapping: DataFrame) -> DataFrame:
+    """Rows with ``_target`` and ``_blocked``: true for a mover whose target a stationary row holds."""
     rows = field_targets(dictionary, mapping)
-    stationary = rows.where(F.col("_target").isNull())
-    movers = rows.where(F.col("_target").isNotNull())
-    occupied = stationary.select("table_id", F.col("field_id").alias("_target")).distinct()
-    return stationary, movers, occupied
+    occupied = (
+        rows.where(F.col("_target").isNull())
+        .select("table_id", F.col("field_id").alias("_target"))
+        .distinct()
+        .withColumn("_blocked", F.lit(True))
+    )
+    return rows.join(occupied, ["table_id", "_target"], "left")
 
 
 def remap_field_ids(dictionary: DataFrame, mapping: DataFrame) -> DataFrame:
@@ -235,19 +239,18 @@ def remap_field_ids(dictionary: DataFrame, mapping: DataFrame) -> DataFrame:
     together with the row.  Only stationary rows block, so swapped fields
     succeed and two movers may land on one ID.
     """
-    stationary, movers, occupied = _split_moves(dictionary, mapping)
-    moved = movers.join(occupied, ["table_id", "_target"], "left_anti").withColumn(
-        "field_id", F.col("_target")
+    marked = _mark_blocked(dictionary, mapping)
+    return marked.where(F.col("_blocked").isNull()).select(
+        "rec_id", "table_id",
+        F.coalesce(F.col("_target"), F.col("field_id")).alias("field_id"),
+        "array_idx", "name", "sql_name",
     )
-    return stationary.select(*DICTIONARY_COLUMNS).unionByName(moved.select(*DICTIONARY_COLUMNS))
 
 
 def blocked_field_moves(dictionary: DataFrame, mapping: DataFrame) -> DataFrame:
     """Rows that ``remap_field_ids`` drops, with the ``new_id`` each wanted."""
-    _, movers, occupied = _split_moves(dictionary, mapping)
-    return movers.join(occupied, ["table_id", "_target"], "left_semi").select(
-        *DICTIONARY_COLUMNS, F.col("_target").alias("new_id")
-    )
+    marked = _mark_blocked(dictionary, mapping)
+    return marked.where(F.col("_blocked")).select(*DICTIONARY_COLUMNS, F.col("_target").alias("new_id"))
 
 
 # ---------------------------------------------------------------- step 5

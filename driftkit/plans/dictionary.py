@@ -129,11 +129,13 @@ def reconcile_dictionary_ids(spark: SparkSession, tables_dir: str, out_dir: str
 
 
 def preview_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Dry run of the repair: records it would delete or re-key.  Writes nothing."""
+    """Dry run of the repair: records it would delete or re-key.  Publishes nothing.
+
+    Intermediate steps are checkpointed to the session's checkpoint folder.
+    """
     dictionary = read_table(spark, tables_dir, "sql_dictionary", DICTIONARY_COLUMNS)
     result = repair.reconcile(
-        dictionary, _sequences(spark, tables_dir), _model(spark, tables_dir),
-        _model_data(spark, tables_dir), cut_lineage=False,
+        dictionary, _sequences(spark, tables_dir), _model(spark, tables_dir), _model_data(spark, tables_dir)
     )
     return repair.preview_changes(dictionary, result.dictionary)
 

@@ -9,9 +9,12 @@ The repair runs five ordered steps, each on the previous step's output:
 5. move fields that hold a model field's ID under another name to fresh IDs.
 
 The mapping of step 2 must come from step 1's output, since step 3 removes
-the mismatches.  Lineage is cut after steps 1 and 4 (each is read several
-times by the next step) with reliable checkpoints, so a lost executor
-recomputes from the last checkpoint rather than from the inputs.
+the mismatches.  Every step reads its input more than once (to find what
+to change, then to change it), so a lazy plan would grow multiplicatively
+with the number of steps.  Lineage is therefore cut after steps 1, 3 and 4
+with reliable checkpoints in the session's checkpoint folder: each step runs
+once, and a lost executor recomputes from the last checkpoint rather than
+from the inputs.
 """
 
 from __future__ import annotations
@@ -51,12 +54,15 @@ def reconcile(
     scope: str = "global",
     cut_lineage: bool = True,
 ) -> Repair:
-    """Repair table and field IDs so they match the model; inputs are not changed."""
+    """Repair table and field IDs so they match the model; inputs are not changed.
+
+    ``cut_lineage=False`` keeps one lazy plan (for small inputs and tests).
+    """
     d0 = keys.distinct_records(dictionary)
     d1 = _cut(keys.drop_duplicate_tables(d0, protect_survivor=protect_survivor), cut_lineage)
     mapping = keys.table_id_mismatches(d1, model_element, model_element_data)
     new_sequences = keys.remap_sequences(sequences, mapping)
-    d2 = keys.remap_table_ids(d1, mapping)
+    d2 = _cut(keys.remap_table_ids(d1, mapping), cut_lineage)
     d3 = _cut(keys.remap_field_ids(d2, keys.field_id_mismatches(d2, model_element)), cut_lineage)
     conflicts = keys.field_id_conflicts(d3, model_element)
     d4 = keys.relocate_fields(d3, keys.allocate_field_ids(conflicts, d3, scope=scope))

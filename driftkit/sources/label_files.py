@@ -35,10 +35,9 @@ def scan_label_files(spark: SparkSession, root: str, name_glob: str = "ax*.ald")
     folder named ``rel 6.3+cu8`` keeps its space and ``+``.
     """
     files = (
-        spark.read.option("wholetext", "true")
-        .option("recursiveFileLookup", "true")
+        spark.read.option("recursiveFileLookup", "true")
         .option("pathGlobFilter", name_glob)
-        .text(root)
+        .text(root, wholetext=True)
         .select(
             F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B"))).alias("uri"),
             F.regexp_replace("value", "^\ufeff", "").alias("value"),
