@@ -17,9 +17,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from driftkit.operators.ordering import previous_values
+
 # Folder templates searched for libraries.  Client folders are on drive C;
 # server folders hang below each instance folder on drives C and D.  The
 # instance folder named "common" holds shared files and is not an instance.
@@ -221,14 +223,13 @@ def version_history(reports: DataFrame) -> DataFrame:
     NULL version compares as a value.  A file's first report gives no row.
     """
     ok = reports.where(~F.col("failed")).select(*FILE_KEY, *VERSION_COLUMNS, "reported_at").distinct()
-    w = Window.partitionBy(*FILE_KEY).orderBy("reported_at", *VERSION_COLUMNS)
-    prev = F.lag("file_version").over(w)
-    return (
-        ok.select(*FILE_KEY, "reported_at", "file_version", prev.alias("previous_version"),
-                  F.row_number().over(w).alias("_rn"))
-        .where((F.col("_rn") > 1) & ~F.col("previous_version").eqNullSafe(F.col("file_version")))
-        .select(*FILE_KEY, "reported_at", "previous_version", "file_version")
+    with_prev = previous_values(
+        ok, list(FILE_KEY), "reported_at", "file_version", tiebreak=list(VERSION_COLUMNS),
+        alias="previous_version",
     )
+    return with_prev.where(
+        F.col("has_previous") & ~F.col("previous_version").eqNullSafe(F.col("file_version"))
+    ).select(*FILE_KEY, "reported_at", "previous_version", "file_version")
 
 
 VERSIONS_SCHEMA = (

@@ -11,15 +11,18 @@ is updated in place.  Mappings are reduced to one target per key before they
 are joined, so a key that the model lists twice can never multiply rows.
 Joins are left to the planner (adaptive execution picks broadcast or shuffle
 from measured sizes and splits skewed keys); only one-row inputs are
-broadcast explicitly.
+broadcast explicitly.  Rankings split large groups into ranges
+(``driftkit.operators.ordering``), so a table holding most of the fields is
+not ranked by one task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from driftkit.functions.names import name_key
+from driftkit.operators.ordering import row_numbers
 from driftkit.sources.tables import DICTIONARY_COLUMNS
 
 TABLE_ELEMENT = 44
@@ -62,9 +65,10 @@ def find_duplicate_tables(dictionary: DataFrame) -> DataFrame:
     Headers are grouped by the keys of ``name`` and ``sql_name`` and numbered by
     ``rec_id``; every header but the first of its group is returned.
     """
-    headers = dictionary.where(F.col("field_id") == 0)
-    w = Window.partitionBy(name_key("name"), name_key("sql_name")).orderBy("rec_id")
-    ranked = headers.withColumn("rn", F.row_number().over(w).cast("bigint"))
+    headers = dictionary.where(F.col("field_id") == 0).select(
+        *DICTIONARY_COLUMNS, name_key("name").alias("_name_key"), name_key("sql_name").alias("_sql_key")
+    )
+    ranked = row_numbers(headers, ["_name_key", "_sql_key"], "rec_id")
     return ranked.where(F.col("rn") > 1).select(*DICTIONARY_COLUMNS, "rn")
 
 
@@ -272,12 +276,10 @@ def field_id_conflicts(dictionary: DataFrame, model_element: DataFrame) -> DataF
         "parent_handle",
     )
     pairs = reps.join(fields, ["table_id", "field_id"]).where(F.col("_key") != F.col("_model_key"))
-    named = pairs.join(_parent_names(model_element), "parent_handle", "left")
-    w = Window.partitionBy("table_id").orderBy("rec_id", "model_name")
-    return named.select(
-        "table_name", "table_id", "field_id", "rec_id", "name", "model_name",
-        F.row_number().over(w).cast("bigint").alias("rn"),
+    named = pairs.join(_parent_names(model_element), "parent_handle", "left").select(
+        "table_name", "table_id", "field_id", "rec_id", "name", "model_name"
     )
+    return row_numbers(named, ["table_id"], "rec_id", tiebreak=["model_name"])
 
 
 def allocate_field_ids(conflicts: DataFrame, dictionary: DataFrame, scope: str = "global") -> DataFrame:

@@ -175,42 +175,44 @@ def label_coverage(
 
     ``n_missing`` counts the distinct labels of the branch's reference-language
     files that its files of the language lack (0 for the reference language).
+    The lines are read once: they are reduced to distinct (branch, language,
+    label) triples, and every count comes from those.
     """
+    languages = list(dict.fromkeys([*languages, reference_language]))
     names = {label_file_name(prefix, lang): lang for lang in languages}
     lang_of_file = F.create_map(*[F.lit(x) for kv in names.items() for x in kv])
     tagged = tag_branch(
         lines.where(file_name("path").isin(list(names))).withColumn("language", lang_of_file[file_name("path")]),
         root,
     )
-    files = tagged.select("branch", "language").distinct()
-    present = (
-        tagged.withColumn("label", label_id(prefix))
-        .where(F.col("label").isNotNull())
-        .select("branch", "language", "label")
-        .distinct()
+    # A NULL label keeps a (branch, language) whose files hold no label line.
+    triples = tagged.select("branch", "language", label_id(prefix).alias("label")).distinct()
+    counts = triples.groupBy("branch", "language").agg(F.count("label").alias("n_labels"))
+    held = (
+        triples.where(F.col("label").isNotNull())
+        .groupBy("branch", "label")
+        .agg(F.collect_set("language").alias("_langs"))
+        .where(F.array_contains("_langs", reference_language))
     )
-    reference = present.where(F.col("language") == reference_language).select("branch", "label")
-    n_reference = reference.groupBy("branch").agg(F.count(F.lit(1)).alias("_n_ref"))
-    shared = (
-        present.where(F.col("language") != reference_language)
-        .join(reference, ["branch", "label"], "left_semi")
-        .groupBy("branch", "language")
-        .agg(F.count(F.lit(1)).alias("_n_shared"))
+    others = [lang for lang in languages if lang != reference_language]
+    per_branch = held.groupBy("branch").agg(
+        *[F.count(F.when(~F.array_contains("_langs", lang), 1)).alias(f"_m{i}") for i, lang in enumerate(others)]
     )
-    counts = present.groupBy("branch", "language").agg(F.count(F.lit(1)).alias("_n"))
+    missing = per_branch.select(
+        "branch",
+        F.explode(
+            F.array(*[F.struct(F.lit(lang).alias("language"), F.col(f"_m{i}").alias("_missing"))
+                      for i, lang in enumerate(others)])
+        ).alias("_m"),
+    ).select("branch", "_m.language", "_m._missing") if others else None
     zero = F.lit(0).cast("bigint")
-    return (
-        files.join(counts, ["branch", "language"], "left")
-        .join(shared, ["branch", "language"], "left")
-        .join(n_reference, "branch", "left")
-        .select(
-            "branch",
-            "language",
-            F.coalesce(F.col("_n"), zero).alias("n_labels"),
-            F.when(F.col("language") == reference_language, zero)
-            .otherwise(F.coalesce(F.col("_n_ref"), zero) - F.coalesce(F.col("_n_shared"), zero))
-            .alias("n_missing"),
-        )
+    out = counts if missing is None else counts.join(missing, ["branch", "language"], "left")
+    n_missing = zero if missing is None else F.coalesce(F.col("_missing"), zero)
+    return out.select(
+        "branch",
+        "language",
+        "n_labels",
+        F.when(F.col("language") == reference_language, zero).otherwise(n_missing).alias("n_missing"),
     )
 
 
