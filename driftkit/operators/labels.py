@@ -96,25 +96,48 @@ def branch_labels(
     return extract_labels(tagged, prefix, keep=keep)
 
 
-def compare_labels(labels: DataFrame) -> DataFrame:
+def compare_labels(labels: DataFrame, branches_per_chunk: int = 10_000) -> DataFrame:
     """Per label: how many branches hold it, how many texts it has, and which branches lack it.
 
     ``status`` is ``different`` when the label has several texts (also within
     one branch), else ``missing`` when a branch of the input lacks it, else
-    ``same``.  The branch list is one small row (one entry per branch) shared
-    with every label.
+    ``same``.
+
+    The list of all branches is never sent whole to every task: branches are
+    hashed into chunks of about ``branches_per_chunk``, and each label that
+    some branch lacks is joined with every chunk (an equi-join on the chunk
+    number) to find the branches of that chunk it lacks.  Only a one-row count
+    of branches is broadcast.
     """
-    all_branches = labels.select("branch").distinct().agg(
-        F.sort_array(F.collect_list("branch")).alias("_all")
-    )
     per_label = labels.groupBy("label").agg(
         F.countDistinct("branch").alias("n_branches"),
         F.countDistinct("contents").alias("n_variants"),
         F.collect_set("branch").alias("_held"),
     )
-    missing = F.array_sort(F.array_except(F.col("_all"), F.col("_held")))
+    branches = labels.select("branch").distinct()
+    total = branches.agg(F.count(F.lit(1)).alias("_n_all")).select(
+        "_n_all",
+        F.greatest(F.lit(1), F.ceil(F.col("_n_all") / F.lit(branches_per_chunk))).cast("int").alias("_chunks"),
+    )
+    chunk_of = F.pmod(F.xxhash64("branch"), F.col("_chunks")).cast("int")
+    chunks = (
+        branches.crossJoin(F.broadcast(total))
+        .select(chunk_of.alias("_chunk"), "branch")
+        .groupBy("_chunk")
+        .agg(F.collect_list("branch").alias("_part"))
+    )
+    lacking = (
+        per_label.crossJoin(F.broadcast(total))
+        .where(F.col("n_branches") < F.col("_n_all"))
+        .select("label", "_held", F.explode(F.sequence(F.lit(0), F.col("_chunks") - 1)).alias("_chunk"))
+        .join(chunks, "_chunk")
+        .select("label", F.array_except("_part", "_held").alias("_missing"))
+        .groupBy("label")
+        .agg(F.array_sort(F.flatten(F.collect_list("_missing"))).alias("missing_branches"))
+    )
+    missing = F.coalesce(F.col("missing_branches"), F.array().cast("array<string>"))
     return (
-        per_label.crossJoin(F.broadcast(all_branches))
+        per_label.join(lacking, "label", "left")
         .select("label", "n_branches", "n_variants", missing.alias("missing_branches"))
         .withColumn(
             "status",

@@ -95,3 +95,16 @@ def test_export_round_trip(spark, scratch_dir):
             with open(f"{target}/{version}/labels/{name}", encoding="utf-8") as f:
                 header = f.readline().rstrip("\n")
     assert header == "Branch\tLabel\tContents"
+
+
+def test_missing_branches_across_chunks(spark):
+    rows = [(f"b{i:02d}", f"@ABC{j}", " t") for i in range(23) for j in range(5) if (i + j) % 4]
+    df = spark.createDataFrame(rows, "branch string, label string, contents string")
+    everyone = sorted({b for b, _, _ in rows})
+    want = {}
+    for j in range(5):
+        held = {b for b, lbl, _ in rows if lbl == f"@ABC{j}"}
+        want[f"@ABC{j}"] = sorted(set(everyone) - held)
+    for per_chunk in (10_000, 4, 1):
+        got = {r.label: r.missing_branches for r in lab.compare_labels(df, branches_per_chunk=per_chunk).collect()}
+        assert got == want
