@@ -72,6 +72,15 @@ def find_duplicate_tables(dictionary: DataFrame) -> DataFrame:
     return ranked.where(F.col("rn") > 1).select(*DICTIONARY_COLUMNS, "rn")
 
 
+def _later_headers(dictionary: DataFrame) -> DataFrame:
+    """Headers that are not the earliest record of their name pair (no ranking needed)."""
+    headers = dictionary.where(F.col("field_id") == 0).select(
+        "rec_id", "table_id", name_key("name").alias("_name_key"), name_key("sql_name").alias("_sql_key")
+    )
+    first = headers.groupBy("_name_key", "_sql_key").agg(F.min("rec_id").alias("_first"))
+    return headers.join(first, ["_name_key", "_sql_key"]).where(F.col("rec_id") > F.col("_first"))
+
+
 def drop_duplicate_tables(dictionary: DataFrame, protect_survivor: bool = False) -> DataFrame:
     """Remove duplicate headers and every row that shares a duplicate's table ID.
 
@@ -79,7 +88,7 @@ def drop_duplicate_tables(dictionary: DataFrame, protect_survivor: bool = False)
     with all its fields, because removal is by table ID.  With
     ``protect_survivor=True`` such an ID loses only the duplicate header rows.
     """
-    losers = find_duplicate_tables(dictionary)
+    losers = _later_headers(dictionary)
     if not protect_survivor:
         dropped_ids = losers.select("table_id").distinct()
         return dictionary.join(dropped_ids, "table_id", "left_anti").select(*DICTIONARY_COLUMNS)
