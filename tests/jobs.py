@@ -1,14 +1,7 @@
 """Every job of the library by name, for tests that run them all."""
 
-from driftkit.plans import capacity, dictionary, inventory, labels
-from driftkit.streaming import version_reports
-
-MODULES = (capacity, dictionary, inventory, labels, version_reports)
+from driftkit.plans.catalog import jobs
 
 
 def job(name: str):
-    for module in MODULES:
-        fn = getattr(module, name, None)
-        if callable(fn) and not name.startswith("_"):
-            return fn
-    raise KeyError(name)
+    return jobs()[name]

@@ -4,15 +4,11 @@ import re
 
 import pytest
 
-from driftkit.plans import capacity, dictionary, inventory, labels
+from driftkit.plans import dictionary
+from driftkit.plans.catalog import jobs
 from driftkit.streaming import version_reports
 
-JOBS = {
-    name: fn
-    for module in (capacity, dictionary, inventory, labels)
-    for name, fn in vars(module).items()
-    if callable(fn) and not name.startswith("_") and getattr(fn, "__module__", "") == module.__name__
-}
+JOBS = {name: fn for name, fn in jobs().items() if name != "ingest_version_reports"}
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "PythonUDF")
 
 
