@@ -112,7 +112,19 @@ def cache_candidates(capacity: DataFrame, require_fit: bool = False) -> DataFram
     return out.where(F.col("fits")) if require_fit else out
 
 
-def cache_audit(capacity: DataFrame) -> DataFrame:
+def cache_audit(
+    table_catalog: DataFrame,
+    config: DataFrame,
+    *,
+    skip: Iterable[str] = DEFAULT_SKIP,
+    default_kb: int = DEFAULT_BUDGET_KB,
+) -> DataFrame:
+    """The whole audit: eligible tables against the configured budget, as warnings and information."""
+    capacity = cache_capacity(eligible_tables(table_catalog, skip), cache_budget(config, default_kb))
+    return audit_rows(capacity)
+
+
+def audit_rows(capacity: DataFrame) -> DataFrame:
     """The audit report: oversized tables as warnings, candidates as information.
 
     ``capacity`` is ``cache_capacity`` of the eligible tables.  The message

@@ -52,4 +52,4 @@ def cache_candidates(spark: SparkSession, tables_dir: str, require_fit: bool = F
 
 def cache_audit_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The audit: warnings for oversized tables, information on candidates."""
-    return cap.cache_audit(_eligible_capacity(spark, tables_dir))
+    return cap.cache_audit(_catalog(spark, tables_dir), read_table(spark, tables_dir, "global_config"))

@@ -25,10 +25,11 @@ _TSV_OPTIONS = {
 }
 
 
-def scan_label_files(spark: SparkSession, root: str, name_glob: str = "ax*.ald") -> DataFrame:
-    """``(path, line_no, line)`` for every line of the files below ``root`` matching ``name_glob``.
+def scan_label_files(spark: SparkSession, root: str, prefix: str = "ABC", lang: str = "*") -> DataFrame:
+    """``(path, line_no, line)`` for every line of the label files below ``root``.
 
-    Files are found at any depth.  Each file is read whole by one task (files
+    Files are named ``ax<prefix><lang>.ald`` (case counts; ``lang="*"`` takes
+    every language) and are found at any depth.  Each file is read whole by one task (files
     are the unit of storage), split on ``\\n``; a UTF-8 byte order mark and the
     ``\\r`` of a ``\\r\\n`` ending are removed, as a text-mode reader would.
     ``line_no`` counts from 1 within each file.  Paths are decoded, so a
@@ -36,7 +37,7 @@ def scan_label_files(spark: SparkSession, root: str, name_glob: str = "ax*.ald")
     """
     files = (
         spark.read.option("recursiveFileLookup", "true")
-        .option("pathGlobFilter", name_glob)
+        .option("pathGlobFilter", f"ax{prefix}{lang}.ald")
         .text(root, wholetext=True)
         .select(
             F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B"))).alias("uri"),

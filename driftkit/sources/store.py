@@ -121,3 +121,12 @@ def commit_tables(
     fs, marker = _hadoop_path(spark, f"{target}/{COMMITS}/{version}")
     fs.create(marker, False).close()
     return f"{target}/{version}"
+
+
+def snapshot_table(df: DataFrame, target: str, force: bool = True) -> str:
+    """Copy one table, as it is, to ``target`` before it is repaired.
+
+    ``force=True`` makes the copy the current one even if an earlier copy
+    exists; ``force=False`` fails on an existing copy and leaves it intact.
+    """
+    return commit_tables(df.sparkSession, target, {"table": df}, replace=force)

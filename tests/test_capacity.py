@@ -44,9 +44,9 @@ def test_audit_cases(spark):
         ],
         CATALOG,
     )
-    budget = cap.cache_budget(spark.createDataFrame([], CONFIG))
-    capacity = cap.cache_capacity(cap.eligible_tables(catalog), budget)
-    report = {r.table_name: r for r in cap.cache_audit(capacity).collect()}
+    config = spark.createDataFrame([], CONFIG)
+    capacity = cap.cache_capacity(cap.eligible_tables(catalog), cap.cache_budget(config))
+    report = {r.table_name: r for r in cap.cache_audit(catalog, config).collect()}
     assert set(report) == {"over", "param", "big_group"}
     assert report["over"].severity == "warning" and report["over"].max_records == 98
     assert report["param"].severity == "info" and report["param"].fits is True
