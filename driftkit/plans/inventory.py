@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from driftkit.operators import inventory as inv
+from driftkit.sources.inventory_files import scan_binaries
 from driftkit.sources.tables import read_table
 
 
@@ -57,6 +58,17 @@ def dll_version_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
     return inv.version_inventory(_selected(spark, tables_dir), inv.latest_reports(_reports(spark, tables_dir)))
 
 
+def dll_version_inventory_from_files(spark: SparkSession, tables_dir: str, binaries_root: str) -> DataFrame:
+    """The inventory with versions read from collected library files instead of reports.
+
+    ``binaries_root`` holds the collected files as ``<host>/<directory>/<file>``.
+    The bytes are parsed in the tasks that read them and dropped there; only
+    the small version rows are joined to the selected files.
+    """
+    versions = inv.extract_versions(scan_binaries(spark, binaries_root))
+    return inv.version_inventory(_selected(spark, tables_dir), versions)
+
+
 def dll_version_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per library name: whether all hosts that read it hold one file version."""
     return inv.version_drift(dll_version_inventory(spark, tables_dir))

@@ -36,6 +36,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def list_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries directly inside ``path``; empty if it does not exist."""
+    fs, jpath = _hadoop_path(spark, path)
+    if not fs.exists(jpath):
+        return []
+    return sorted(s.getPath().getName() for s in fs.listStatus(jpath))
+
+
 def work_dir(spark: SparkSession) -> str:
     """Shared scratch folder of this session.
 

@@ -4,7 +4,7 @@ import os
 
 from driftkit.operators.inventory import latest_reports
 from driftkit.sources.tables import SCHEMAS, table_path
-from driftkit.streaming.version_reports import read_latest_reports, report_stream, start_ingest
+from driftkit.streaming.version_reports import compact_reports, read_latest_reports, report_stream, start_ingest
 
 
 def _rows(df):
@@ -22,10 +22,13 @@ def test_resume_and_replay_match_batch(spark, odd, scratch_dir):
     for i, part in enumerate(parts[:3]):
         part.write.parquet(f"{source}/p{i}")
     start_ingest(report_stream(spark, f"{source}/*", max_files_per_trigger=1), table, checkpoint).awaitTermination()
+    assert compact_reports(spark, table) is not None
     for i, part in enumerate(parts[3:], start=3):
         part.write.parquet(f"{source}/p{i}")
     start_ingest(report_stream(spark, f"{source}/*", max_files_per_trigger=2), table, checkpoint).awaitTermination()
     assert _rows(read_latest_reports(spark, table)) == expected
+    compact_reports(spark, table)
+    assert _rows(read_latest_reports(spark, table)) == expected
 
 
 
