@@ -74,8 +74,14 @@ def table_path(tables_dir: str, name: str) -> str:
 def read_table(
     spark: SparkSession, tables_dir: str, name: str, columns: Iterable[str] | None = None
 ) -> DataFrame:
-    """Read table ``name`` from a folder holding one ``<name>.parquet`` per table."""
-    df = spark.read.parquet(table_path(tables_dir, name))
+    """Read table ``name`` from a folder holding one ``<name>.parquet`` per table.
+
+    Known tables are read with their declared schema, so timestamps written
+    without a time zone read as ``timestamp``, the same as in the streaming
+    ingest.
+    """
+    reader = spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read
+    df = reader.parquet(table_path(tables_dir, name))
     return df.select(*columns) if columns is not None else df
 
 
