@@ -128,18 +128,46 @@ def reconcile_dictionary_ids(spark: SparkSession, tables_dir: str, out_dir: str
     return spark.read.parquet(store.current_path(spark, published, "sql_dictionary"))
 
 
+def _dry_run(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, repair.Repair]:
+    """The dictionary as read and the repair's result, computed without publishing anything."""
+    dictionary = read_table(spark, tables_dir, "sql_dictionary", DICTIONARY_COLUMNS)
+    result = repair.reconcile(
+        dictionary, _sequences(spark, tables_dir), _model(spark, tables_dir), _model_data(spark, tables_dir)
+    )
+    return dictionary, result
+
+
 def preview_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Dry run of the repair: records it would delete or re-key.  Publishes nothing.
 
     Intermediate steps are checkpointed to the session's checkpoint folder.
     """
-    dictionary = read_table(spark, tables_dir, "sql_dictionary", DICTIONARY_COLUMNS)
-    result = repair.reconcile(
-        dictionary, _sequences(spark, tables_dir), _model(spark, tables_dir), _model_data(spark, tables_dir)
-    )
+    dictionary, result = _dry_run(spark, tables_dir)
     return repair.preview_changes(dictionary, result.dictionary)
 
 
+def repaired_id_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Positions the repaired dictionary would hold more than once.  Publishes nothing.
+
+    The repair does not check that a table's new ID is free, and two fields
+    may move onto one ID; schema synchronisation rejects such a dictionary, so
+    this is the check to run before publishing.
+    """
+    _, result = _dry_run(spark, tables_dir)
+    return validation.dictionary_id_collisions(result.dictionary)
+
+
+def repaired_orphan_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Re-keyed sequence rows whose table ID belongs to no header of the repaired dictionary.
+
+    Sequences of deleted duplicate tables are left behind by the repair, and
+    a table moved onto another ID leaves its old sequence without a header.
+    Publishes nothing.
+    """
+    _, result = _dry_run(spark, tables_dir)
+    return validation.orphan_sequences(result.sequences, result.dictionary)
+
+
 def snapshot_tables(
     spark: SparkSession, tables_dir: str, target: str | None = None, force: bool = True
 ) -> DataFrame:

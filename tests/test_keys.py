@@ -4,7 +4,7 @@ import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from driftkit.operators import keys
+from driftkit.operators import keys, validation
 from driftkit.plans.reconcile import preview_changes, reconcile
 
 DICT = "rec_id long, table_id long, field_id long, array_idx int, name string, sql_name string"
@@ -83,6 +83,24 @@ def test_preview_lists_deletes_and_updates(inputs):
     assert preview[16].action == "update" and preview[16].new_table_id == 60
 
 
+def test_checks_of_the_repaired_dictionary(inputs, spark):
+    result = reconcile(*inputs, cut_lineage=False)
+    orphans = validation.orphan_sequences(result.sequences, result.dictionary).collect()
+    assert [(r.tab_id, r.next_val) for r in orphans] == [(31, 768)]
+    assert validation.dictionary_id_collisions(result.dictionary).count() == 0
+
+    # A table moved onto the ID of a table the model does not know collides with it.
+    dictionary, sequences, model, data = inputs
+    extra = spark.createDataFrame([(18, 70, 0, 0, "OMEGA", "OMEGA"), (19, 80, 0, 0, "OTHER", "OTHER")], DICT)
+    model = model.union(spark.createDataFrame([(5, 44, "Omega", 80, 0, 0)], MODEL))
+    data = data.union(spark.createDataFrame([(5, 11)], "element_handle long, legacy_id long"))
+    moved = reconcile(dictionary.union(extra), sequences, model, data, cut_lineage=False)
+    rows = validation.dictionary_id_collisions(moved.dictionary).collect()
+    assert [(r.table_id, r.field_id, r.array_idx, r.n_records, r.names) for r in rows] == [
+        (80, 0, 0, 2, ["OMEGA", "OTHER"])
+    ]
+
+
 def test_moves_and_blocks_cover_every_record(inputs, spark):
     d = keys.distinct_records(inputs[0])
     mapping = keys.field_id_mismatches(d, inputs[2])
