@@ -148,6 +148,25 @@ def compare_labels(labels: DataFrame, branches_per_chunk: int = 10_000) -> DataF
     )
 
 
+def label_variants(labels: DataFrame) -> DataFrame:
+    """Every text of each label that has several, with the branches holding that text.
+
+    One row per (label, text).  A label whose branches all agree gives no row,
+    so these rows explain the ``different`` status of ``compare_labels``.  The
+    branch lists are built per text, so no list is longer than the number of
+    branches.
+    """
+    variants = labels.groupBy("label", "contents").agg(F.array_sort(F.collect_set("branch")).alias("branches"))
+    several = (
+        variants.groupBy("label")
+        .agg(F.count(F.lit(1)).alias("n_variants"))
+        .where(F.col("n_variants") > 1)
+    )
+    return variants.join(several, "label").select(
+        "label", "n_variants", "contents", F.size("branches").cast("bigint").alias("n_branches"), "branches"
+    )
+
+
 def duplicate_label_definitions(labels: DataFrame) -> DataFrame:
     """Labels defined more than once in one file, with their number of distinct texts.
 

@@ -39,6 +39,11 @@ def compare_branch_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lab.compare_labels(_english(spark, tables_dir))
 
 
+def label_text_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The texts of every label whose branches disagree, with the branches holding each text."""
+    return lab.label_variants(_english(spark, tables_dir))
+
+
 def label_changes_between_branches(
     spark: SparkSession, tables_dir: str, base: str = "main", target: str = "dev"
 ) -> DataFrame:

@@ -108,3 +108,21 @@ def test_missing_branches_across_chunks(spark):
     for per_chunk in (10_000, 4, 1):
         got = {r.label: r.missing_branches for r in lab.compare_labels(df, branches_per_chunk=per_chunk).collect()}
         assert got == want
+
+
+def test_variants_explain_different_labels(spark):
+    rows = [
+        ("main", "@ABC1", " Name"), ("dev", "@ABC1", " Name"), ("rel", "@ABC1", " Name "),
+        ("main", "@ABC2", " Same"), ("dev", "@ABC2", " Same"),
+        ("main", "@ABC3", " One"), ("main", "@ABC3", " Two"), ("main", "@ABC3", " One"),
+    ]
+    df = spark.createDataFrame(rows, "branch string, label string, contents string")
+    got = sorted((r.label, r.n_variants, r.contents, r.n_branches, r.branches) for r in lab.label_variants(df).collect())
+    assert got == [
+        ("@ABC1", 2, " Name", 2, ["dev", "main"]),
+        ("@ABC1", 2, " Name ", 1, ["rel"]),
+        ("@ABC3", 2, " One", 1, ["main"]),
+        ("@ABC3", 2, " Two", 1, ["main"]),
+    ]
+    different = {r.label for r in lab.compare_labels(df).collect() if r.status == "different"}
+    assert different == {r.label for r in lab.label_variants(df).collect()}
