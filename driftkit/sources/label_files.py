@@ -7,7 +7,7 @@ from storage into ``(path, line_no, line)`` rows, the same shape as a
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from driftkit.sources import store
@@ -29,35 +29,45 @@ def scan_label_files(spark: SparkSession, root: str, prefix: str = "ABC", lang:
     """``(path, line_no, line)`` for every line of the label files below ``root``.
 
     Files are named ``ax<prefix><lang>.ald`` (case counts; ``lang="*"`` takes
-    every language) and are found at any depth.  Each file is read whole by one task (files
-    are the unit of storage), split on ``\\n``; a UTF-8 byte order mark and the
-    ``\\r`` of a ``\\r\\n`` ending are removed, as a text-mode reader would.
-    ``line_no`` counts from 1 within each file.  Paths are decoded, so a
-    folder named ``rel 6.3+cu8`` keeps its space and ``+``.
+    every language) and are found at any depth.  Lines end at ``\\n``,
+    ``\\r\\n`` or a lone ``\\r``, as a text-mode reader splits them, and a
+    UTF-8 byte order mark at the start of a file is removed.  ``line_no``
+    counts from 1 within each file.  Paths are decoded, so a folder named
+    ``rel 6.3+cu8`` keeps its space and ``+``.
+
+    Files are read in splits like any text input, so a large file is spread
+    over many tasks.  A line's number is its position within its split plus
+    the number of lines of the file's earlier splits: positions come from a
+    window over one split (never more than a split's rows), and the counts
+    per split from an aggregation that combines map-side.
     """
-    files = (
+    raw = (
         spark.read.option("recursiveFileLookup", "true")
         .option("pathGlobFilter", f"ax{prefix}{lang}.ald")
-        .text(root, wholetext=True)
+        .text(root)
         .select(
-            F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B"))).alias("uri"),
-            F.regexp_replace("value", "^\ufeff", "").alias("value"),
+            F.col("_metadata.file_path").alias("_uri"),
+            F.col("_metadata.file_block_start").alias("_start"),
+            F.monotonically_increasing_id().alias("_seq"),
+            F.col("value").alias("line"),
         )
     )
-    path = F.regexp_replace("uri", "^file:", "")
-    # A final newline ends the last line rather than starting an empty one.
-    total = F.size(F.split(F.col("value"), "\n"))
-    lines = files.select(
-        path.alias("path"),
-        F.posexplode(F.split("value", "\n")).alias("pos", "line"),
-        total.alias("_n"),
-        F.col("value").endswith("\n").alias("_ends"),
+    split = ["_uri", "_start"]
+    positioned = raw.withColumn("_pos", F.row_number().over(Window.partitionBy(*split).orderBy("_seq")))
+    earlier = Window.partitionBy("_uri").orderBy("_start").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (
+        raw.groupBy(*split)
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .select(*split, F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
+    )
+    line_no = (F.col("_offset") + F.col("_pos")).cast("bigint")
+    path = F.regexp_replace(
+        F.url_decode(F.replace(F.col("_uri"), F.lit("+"), F.lit("%2B"))), "^file:", ""
     )
-    lines = lines.where(~(F.col("_ends") & (F.col("pos") == F.col("_n") - 1)))
-    return lines.select(
-        "path",
-        (F.col("pos") + 1).cast("bigint").alias("line_no"),
-        F.regexp_replace("line", "\r\\z", "").alias("line"),
+    return positioned.join(offsets, split).select(
+        path.alias("path"),
+        line_no.alias("line_no"),
+        F.when(line_no == 1, F.regexp_replace("line", "^\ufeff", "")).otherwise(F.col("line")).alias("line"),
     )
 
 

@@ -126,3 +126,22 @@ def test_variants_explain_different_labels(spark):
     ]
     different = {r.label for r in lab.compare_labels(df).collect() if r.status == "different"}
     assert different == {r.label for r in lab.label_variants(df).collect()}
+
+
+def test_large_file_read_in_splits(spark, scratch_dir):
+    root = f"{scratch_dir}/vc"
+    lines = [f"@ABC{i} Text {i}" if i % 7 else f"; note {i}" for i in range(1, 400)]
+    text = "\r\n".join(lines[:150]) + "\r" + "\n".join(lines[150:]) + "\n"
+    _write(f"{root}/main/axABCen-us.ald", text, bom=True)
+    _write(f"{root}/dev/axABCen-us.ald", "@ABC1 One\r\n\r\n@ABC2 Two")
+    with open(f"{root}/main/axABCen-us.ald", encoding="utf-8-sig") as f:
+        expected = {("main", i + 1, t) for i, t in enumerate(f.read().split("\n")[:-1])}
+    expected |= {("dev", 1, "@ABC1 One"), ("dev", 2, ""), ("dev", 3, "@ABC2 Two")}
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1024")
+    try:
+        assert spark.read.text(f"{root}/main").select("_metadata.file_block_start").distinct().count() > 5
+        scanned = scan_label_files(spark, root)
+        got = {(r.path.rsplit("/", 2)[-2], r.line_no, r.line) for r in scanned.collect()}
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert got == expected
