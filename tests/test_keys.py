@@ -84,7 +84,7 @@ def test_preview_lists_deletes_and_updates(inputs):
 
 
 def test_checks_of_the_repaired_dictionary(inputs, spark):
-    result = reconcile(*inputs, cut_lineage=False)
+    result = reconcile(*inputs)
     orphans = validation.orphan_sequences(result.sequences, result.dictionary).collect()
     assert [(r.tab_id, r.next_val) for r in orphans] == [(31, 768)]
     assert validation.dictionary_id_collisions(result.dictionary).count() == 0
@@ -94,7 +94,7 @@ def test_checks_of_the_repaired_dictionary(inputs, spark):
     extra = spark.createDataFrame([(18, 70, 0, 0, "OMEGA", "OMEGA"), (19, 80, 0, 0, "OTHER", "OTHER")], DICT)
     model = model.union(spark.createDataFrame([(5, 44, "Omega", 80, 0, 0)], MODEL))
     data = data.union(spark.createDataFrame([(5, 11)], "element_handle long, legacy_id long"))
-    moved = reconcile(dictionary.union(extra), sequences, model, data, cut_lineage=False)
+    moved = reconcile(dictionary.union(extra), sequences, model, data)
     rows = validation.dictionary_id_collisions(moved.dictionary).collect()
     assert [(r.table_id, r.field_id, r.array_idx, r.n_records, r.names) for r in rows] == [
         (80, 0, 0, 2, ["OMEGA", "OTHER"])
