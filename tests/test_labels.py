@@ -145,3 +145,26 @@ def test_large_file_read_in_splits(spark, scratch_dir):
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert got == expected
+
+
+def test_table_lines_written_as_files_scan_back(spark, odd, scratch_dir):
+    import fnmatch
+
+    import pandas as pd
+
+    rows = pd.read_parquet(f"{odd}/label_lines.parquet").drop_duplicates(["path", "line_no"])
+    root = f"{scratch_dir}/vc"
+    expected = set()
+    for path, group in rows.sort_values("line_no").groupby("path"):
+        target = f"{root}/{path.lstrip('/')}"
+        _write(target, "\n".join(group["line"]) + "\n")
+        if fnmatch.fnmatchcase(os.path.basename(path), "axABC*.ald"):
+            with open(target, encoding="utf-8", newline=None) as f:
+                expected |= {(target, i + 1, t) for i, t in enumerate(f.read().split("\n")[:-1])}
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16384")
+    try:
+        got = {(r.path, r.line_no, r.line) for r in scan_label_files(spark, root).collect()}
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert len(expected) > 1000
+    assert got == expected
