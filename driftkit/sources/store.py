@@ -36,6 +36,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def is_dir(spark: SparkSession, path: str) -> bool:
+    """True if ``path`` exists and is a folder."""
+    fs, jpath = _hadoop_path(spark, path)
+    return bool(fs.exists(jpath)) and bool(fs.getFileStatus(jpath).isDirectory())
+
+
 def list_names(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries directly inside ``path``; empty if it does not exist."""
     fs, jpath = _hadoop_path(spark, path)

@@ -148,11 +148,18 @@ def compact_reports(spark: SparkSession, table_dir: str) -> int | None:
 def ingest_version_reports(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Ingest the ``version_reports`` of a folder of tables as a stream; return the keyed table.
 
+    The table may be one ``version_reports.parquet`` file or a folder of that
+    name holding part files.
+
     ``out_dir`` holds the table and the checkpoint; running again with the
     same ``out_dir`` resumes where the previous run stopped.
     """
     out_dir = out_dir or store.new_run_dir(spark, "version_reports")
-    stream = report_stream(spark, tables_dir, name_glob="version_reports.parquet")
+    table = f"{tables_dir.rstrip('/')}/version_reports.parquet"
+    if store.is_dir(spark, table):
+        stream = report_stream(spark, table, name_glob="*.parquet")
+    else:
+        stream = report_stream(spark, tables_dir, name_glob="version_reports.parquet")
     query = start_ingest(stream, f"{out_dir}/table", f"{out_dir}/checkpoint")
     query.awaitTermination()
     return read_latest_reports(spark, f"{out_dir}/table")
