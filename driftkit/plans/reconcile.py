@@ -56,7 +56,9 @@ def reconcile(
 ) -> Repair:
     """Repair table and field IDs so they match the model; inputs are not changed.
 
-    ``cut_lineage=False`` keeps one lazy plan (for small inputs and tests).
+    ``cut_lineage=False`` keeps one lazy plan, which grows with every step
+    (hundreds of exchanges) and is slow to plan even on a few rows; it writes
+    nothing, for sessions without a checkpoint folder.
     """
     d0 = keys.distinct_records(dictionary)
     d1 = _cut(keys.drop_duplicate_tables(d0, protect_survivor=protect_survivor), cut_lineage)
