@@ -85,7 +85,8 @@ def fit_toxicity(
     shares = {r["_label"]: r["count"] for r in marked.groupBy("_label").count().collect()}
     odds = (shares.get(1, 0) + 0.5) / (shares.get(0, 0) + 0.5)
     sample = training_sample(marked, "doc_id", "_label", rows_per_label, seed)
-    rows = list(_sampled_features(documents, sample, "_label")) if len(shares) == 2 else []
+    found = _sampled_features(documents, sample, "_label") if len(shares) == 2 else []
+    rows = [(value, np.asarray(features, np.int64)) for value, features in found]
     y = np.array([r[0] for r in rows], np.float32)
     if not 0 < y.sum() < len(y):
         return ToxicityModel(np.zeros(1 << BITS, np.float32), float(np.log(odds)))
