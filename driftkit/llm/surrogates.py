@@ -43,6 +43,7 @@ PATTERNS = {
 _ANY = "|".join(PATTERNS.values())
 _MARK = "\x00\x01\x00"
 MAX_REDRAWS = 64
+DOCUMENTS_TO_BROADCAST = 100_000
 
 
 def _may_hold(text: Column) -> Column:
@@ -107,7 +108,7 @@ def surrogate(value: Column, key: str, redraw: Column) -> Column:
     email = F.when(value == F.upper(value), F.upper(email)).otherwise(email)
 
     octet = lambda i: ((16 * at(i) + at(i + 1)) % 254 + 1).cast("string")
-    ip = F.concat_ws(".", F.lit("10"), octet(0), octet(2), octet(4))
+    ip = F.concat_ws(".", octet(0), octet(2), octet(4), octet(6))
 
     prefix = F.regexp_extract(value, r"^\+\d{1,3}[ .-]?", 0)
     phone = F.concat(prefix, _shaped(F.substring(value, F.length(prefix) + 1, F.length(value)), noise))
@@ -164,7 +165,9 @@ def replace_personal_data(documents: DataFrame, key: str, text: str = "text") ->
         per_document = spoken.join(redrawn, "same").select("doc_id", "same", "redraw").distinct()
         lookup = per_document.groupBy(F.col("doc_id").alias("_doc")).agg(
             F.map_from_entries(F.collect_list(F.struct("same", "redraw"))).alias("_redrawn")
-        )
+        ).checkpoint()
+        if lookup.count() <= DOCUMENTS_TO_BROADCAST:
+            lookup = F.broadcast(lookup)
         rows = rows.join(lookup, F.col("doc_id").eqNullSafe(F.col("_doc")), "left")
         again = F.col("_redrawn")
     draws = lambda value: F.coalesce(F.element_at(again, _same(value)), F.lit(0))
