@@ -10,10 +10,12 @@ two linked sets must share a shingle within their first few: their prefixes.
    shingle and have fitting sizes are filtered as one, then expanded to their
    members, whose overlap is counted exactly.
 3. Each list of groups sharing a shingle is first compared with one group of the
-   list.  Whatever that links is one component; only members still in different
-   components are compared pair by pair.  A thousand copies of a text, each
-   edited a little, so cost a thousand comparisons instead of half a million,
-   and no link between components is missed.
+   list.  Whatever that links is one component.  Lists that still hold many
+   components are compared with one more of their members at a time, for as long
+   as that links anything; then members still in different components are compared
+   pair by pair.  A thousand copies of a text, each edited a little, so cost a few
+   thousand comparisons instead of half a million, and no link between components
+   is missed.
 
 Hashes have 64 bits.  Sets are told apart by a hash of all their shingles.
 """
@@ -33,6 +35,15 @@ from driftkit.llm.shingles import set_id, shingle_sets
 SHINGLES_PER_PART = 2_000_000
 SHINGLES_AT_ONCE = 2_000_000
 TEXTS_AT_ONCE = 1000
+FEW_COMPONENTS = 32
+PROFILE = ("set_id", "n", "group", "prefix", "shingles")
+
+
+def _runs(keys: np.ndarray):
+    """Where each run of equal keys starts, and a function that packs another array run by run."""
+    starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])) if len(keys) else np.zeros(0, np.int64)
+    ends = np.append(starts[1:], len(keys))
+    return starts, lambda x: pa.array([x[a:b].tobytes() for a, b in zip(starts, ends, strict=True)], pa.binary())
 
 
 def _described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -54,9 +65,7 @@ def _dealt(parts: int):
         part = (hashes % np.uint64(parts)).astype(np.int32)
         order = np.argsort(part, kind="stable")
         hashes, owners, part = hashes[order], owners[order], part[order]
-        starts = np.flatnonzero(np.concatenate(([True], part[1:] != part[:-1])))
-        ends = np.append(starts[1:], len(part))
-        cut = lambda x: pa.array([x[a:b].tobytes() for a, b in zip(starts, ends, strict=True)], pa.binary())
+        starts, cut = _runs(part)
         return pa.RecordBatch.from_arrays([pa.array(part[starts]), cut(hashes), cut(owners)], ["part", "shingles", "sets"])
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -77,45 +86,54 @@ def _dealt(parts: int):
     return deal
 
 
-def _shared(table: pa.Table) -> pa.Table:
-    """Of one part, the shingles that several sets hold, by set, with a rank that rises with the number of holders."""
-    shingles = np.frombuffer(b"".join(table["shingles"].to_pylist()), np.int64)
-    sets = np.frombuffer(b"".join(table["sets"].to_pylist()), np.int64)
-    order = np.lexsort((sets, shingles))
-    shingles, sets = shingles[order], sets[order]
-    first = np.concatenate(([True], (shingles[1:] != shingles[:-1]) | (sets[1:] != sets[:-1])))
-    shingles, sets = shingles[first], sets[first]
-    starts = np.flatnonzero(np.concatenate(([True], shingles[1:] != shingles[:-1])))
-    holders = np.diff(np.append(starts, len(shingles)))
-    rank = np.repeat(np.minimum(8 * np.log2(holders), 255).astype(np.uint8), holders)
-    several = np.repeat(holders > 1, holders)
-    shingles, sets, rank = shingles[several], sets[several], rank[several]
-    order = np.argsort(sets, kind="stable")
-    shingles, sets, rank = shingles[order], sets[order], rank[order]
-    starts = np.flatnonzero(np.concatenate(([True], sets[1:] != sets[:-1]))) if len(sets) else np.zeros(0, int)
-    ends = np.append(starts[1:], len(sets))
-    cut = lambda x: pa.array([x[a:b].tobytes() for a, b in zip(starts, ends, strict=True)], pa.binary())
-    return pa.table({"set_id": pa.array(sets[starts]), "shingles": cut(shingles), "ranks": cut(rank)})
+def _shared(parts: int):
+    """Of one part, the shingles that several sets hold, with a rank that rises with the number of holders.
+
+    They are dealt out again, now by set.
+    """
+
+    def share(table: pa.Table) -> pa.Table:
+        shingles = np.frombuffer(b"".join(table["shingles"].to_pylist()), np.int64)
+        sets = np.frombuffer(b"".join(table["sets"].to_pylist()), np.int64)
+        order = np.lexsort((sets, shingles))
+        shingles, sets = shingles[order], sets[order]
+        first = np.concatenate(([True], (shingles[1:] != shingles[:-1]) | (sets[1:] != sets[:-1])))
+        shingles, sets = shingles[first], sets[first]
+        starts = np.flatnonzero(np.concatenate(([True], shingles[1:] != shingles[:-1])))
+        holders = np.diff(np.append(starts, len(shingles)))
+        rank = np.repeat(np.minimum(8 * np.log2(holders), 255).astype(np.uint8), holders)
+        several = np.repeat(holders > 1, holders)
+        shingles, sets, rank = shingles[several], sets[several], rank[several]
+        bucket = sets % parts
+        order = np.lexsort((sets, bucket))
+        starts, cut = _runs(bucket[order])
+        columns = {"bucket": pa.array(bucket[order][starts]), "sets": cut(sets[order])}
+        return pa.table(columns | {"shingles": cut(shingles[order]), "ranks": cut(rank[order])})
+
+    return share
 
 
 def _profiled(percent: int):
     """Shared shingles of each set and its prefix; sets whose prefix nobody shares are left out."""
 
-    def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = []
-            for key, size, parts in zip(*(batch[c].to_pylist() for c in ("set_id", "n", "parts")), strict=True):
-                shingles = np.frombuffer(b"".join(p["shingles"] for p in parts), np.int64)
-                ranks = np.frombuffer(b"".join(p["ranks"] for p in parts), np.uint8)
-                length = size - (percent * size + 99) // 100 + 1 - (size - len(shingles))
-                if length > 0:
-                    prefix = shingles[np.lexsort((shingles, ranks))[:length]]
-                    rows.append((key, size, set_id(np.append(prefix, size).view(np.uint64)), prefix, shingles))
-            columns = list(zip(*rows, strict=True)) or [()] * 5
-            kinds = [pa.int64()] * 3 + [pa.list_(pa.int64())] * 2
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], ["set_id", "n", "group", "prefix", "shingles"]
-            )
+    def profile(shared: pa.Table, sizes: pa.Table) -> pa.Table:
+        read = lambda column, kind: np.frombuffer(b"".join(shared[column].to_pylist()), kind)
+        sets, shingles, ranks = read("sets", np.int64), read("shingles", np.int64), read("ranks", np.uint8)
+        order = np.lexsort((shingles, ranks, sets))
+        sets, shingles = sets[order], shingles[order]
+        known = dict(zip(sizes["set_id"].to_pylist(), sizes["n"].to_pylist(), strict=True))
+        starts, _ = _runs(sets)
+        rows = []
+        for start, end in zip(starts, np.append(starts[1:], len(sets)), strict=True):
+            key = int(sets[start])
+            size, held = known[key], shingles[start:end]
+            length = size - (percent * size + 99) // 100 + 1 - (size - len(held))
+            if length > 0:
+                group = set_id(np.append(held[:length], size).view(np.uint64))
+                rows.append((key, size, group, held[:length], held))
+        columns = list(zip(*rows, strict=True)) or [()] * 5
+        kinds = [pa.int64()] * 3 + [pa.list_(pa.int64())] * 2
+        return pa.table(dict(zip(PROFILE, (pa.array(c, k) for c, k in zip(columns, kinds, strict=True)), strict=True)))
 
     return profile
 
@@ -130,9 +148,13 @@ def _linked(pairs: DataFrame, profiles: DataFrame, percent: int) -> DataFrame:
 def _links(profiles: DataFrame, percent: int) -> DataFrame:
     """Links between different sets that leave no two linkable sets in different components."""
     fits = lambda x, y: (100 * F.least(x, y) >= percent * F.greatest(x, y))
-    groups = profiles.groupBy("group").agg(F.min("set_id").alias("head"), F.first("n").alias("n"), F.first("prefix").alias("prefix"))
-    lists = groups.select("group", "head", "n", F.explode("prefix").alias("shingle"))
-    centres = lists.groupBy("shingle").agg(F.min(F.struct("head", "n")).alias("centre"))
+    # an edited copy has shingles of its own, its original hasn't: the set with the largest shared part makes the best centre
+    groups = profiles.groupBy("group").agg(
+        F.max(F.struct(F.size("shingles") / F.col("n"), "set_id")).alias("top"), F.first("n").alias("n"), F.first("prefix").alias("prefix")
+    )
+    groups = groups.select("group", "top", F.col("top.set_id").alias("head"), "n", "prefix")
+    lists = groups.select("group", "top", "head", "n", F.explode("prefix").alias("shingle"))
+    centres = lists.groupBy("shingle").agg(F.max(F.struct("top", "head", "n")).alias("centre"))
     group_pairs = (
         lists.join(centres, "shingle").filter(fits(F.col("n"), F.col("centre.n"))).select("group", F.col("centre.head").alias("b"))
     ).distinct()
@@ -141,23 +163,43 @@ def _links(profiles: DataFrame, percent: int) -> DataFrame:
     compared = members.join(group_pairs.union(own).distinct(), "group").filter("a <> b").select("a", "b").checkpoint()
     links = _linked(compared, profiles, percent).checkpoint()
 
-    found = connected_components(links).withColumnRenamed("node", "set_id")
-    placed = (
-        profiles.select("set_id", "n", F.explode("prefix").alias("shingle"))
-        .join(found, "set_id", "left")
-        .withColumn("component", F.coalesce("component", "set_id"))
-    )
-    parted = placed.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
-    open_lists = placed.join(parted.select("shingle"), "shingle", "left_semi").checkpoint()
-    present = open_lists.select("shingle", "component").distinct()
-    meet = present.join(present.withColumnRenamed("component", "other"), "shingle").filter("component < other")
-    left = open_lists.select("shingle", "component", F.col("set_id").alias("a"), F.col("n").alias("n_a"))
-    right = open_lists.select("shingle", F.col("component").alias("other"), F.col("set_id").alias("b"), F.col("n").alias("n_b"))
+    # a set's first shingle in common with another must leave enough shingles after it on both sides
+    enough = lambda rest, other, n, m: (100 + percent) * F.least(rest, other) >= percent * (F.col(n) + F.col(m))
+    entries = profiles.select("set_id", "n", F.size("shingles").alias("held"), F.posexplode("prefix").alias("at", "shingle"))
+
+    def place() -> DataFrame:
+        found = connected_components(links).withColumnRenamed("node", "set_id")
+        component, rest = F.coalesce("component", "set_id").alias("component"), (F.col("held") - F.col("at")).alias("rest")
+        return entries.join(found, "set_id", "left").select("shingle", component, "set_id", "n", rest).checkpoint()
+
+    placed = place()
+    while True:
+        heads = placed.groupBy("shingle", "component").agg(F.max(F.struct("rest", "set_id", "n")).alias("head"))
+        order = F.xxhash64("component", F.lit(links.count()))
+        long = heads.groupBy("shingle").agg(F.count("*").alias("n_components"), F.min_by(F.struct("component", "head"), order).alias("c"))
+        centres = long.filter(F.col("n_components") > FEW_COMPONENTS).select(
+            "shingle", F.col("c.component").alias("component_2"), *(F.col(f"c.head.{c}").alias(f"{c}_2") for c in ("rest", "set_id", "n"))
+        )
+        near = (F.col("component") != F.col("component_2")) & fits(F.col("n"), F.col("n_2")) & enough("rest", "rest_2", "n", "n_2")
+        pairs = placed.join(centres, "shingle").filter(near).select(F.col("set_id").alias("a"), F.col("set_id_2").alias("b"))
+        more = _linked(pairs.distinct(), profiles, percent).checkpoint()
+        if more.isEmpty():
+            break
+        links = links.unionByName(more)
+        placed = place()
+
+    present = placed.groupBy("shingle", "component").agg(F.max("rest").alias("rest"), F.min("n").alias("n"), F.max("n").alias("most"))
+    other = present.select("shingle", *(F.col(c).alias(f"{c}_2") for c in ("component", "rest", "n", "most")))
+    sizes_meet = (100 * F.col("most") >= percent * F.col("n_2")) & (100 * F.col("most_2") >= percent * F.col("n"))
+    meet = present.join(other, "shingle").filter(
+        (F.col("component") < F.col("component_2")) & sizes_meet & enough("rest", "rest_2", "n", "n_2")
+    ).select("shingle", "component", "component_2")
+    second = placed.select("shingle", *(F.col(c).alias(f"{c}_2") for c in ("component", "set_id", "n", "rest")))
     remaining = (
-        meet.join(left, ["shingle", "component"])
-        .join(right, ["shingle", "other"])
-        .filter(fits(F.col("n_a"), F.col("n_b")))
-        .select("a", "b")
+        meet.join(placed, ["shingle", "component"])
+        .join(second, ["shingle", "component_2"])
+        .filter(fits(F.col("n"), F.col("n_2")) & enough("rest", "rest_2", "n", "n_2"))
+        .select(F.col("set_id").alias("a"), F.col("set_id_2").alias("b"))
         .distinct()
     )
     return links.unionByName(_linked(remaining, profiles, percent))
@@ -182,13 +224,13 @@ def near_duplicates(documents: DataFrame, percent: int = 75) -> DataFrame:
         texts.select("text")
         .mapInArrow(_dealt(parts), "part int, shingles binary, sets binary")
         .groupBy("part")
-        .applyInArrow(_shared, "set_id long, shingles binary, ranks binary")
-        .groupBy("set_id")
-        .agg(F.collect_list(F.struct("shingles", "ranks")).alias("parts"))
+        .applyInArrow(_shared(parts), "bucket long, sets binary, shingles binary, ranks binary")
     )
+    sizes = sets.select(F.pmod("set_id", F.lit(parts)).alias("bucket"), "set_id", "n")
     profiles = (
-        shared.join(sets.select("set_id", "n"), "set_id")
-        .mapInArrow(_profiled(percent), "set_id long, n long, group long, prefix array<long>, shingles array<long>")
+        shared.groupBy("bucket")
+        .cogroup(sizes.groupBy("bucket"))
+        .applyInArrow(_profiled(percent), "set_id long, n long, group long, prefix array<long>, shingles array<long>")
         .checkpoint()
     )
     component = connected_components(_links(profiles, percent)).withColumnRenamed("node", "set_id")
