@@ -137,12 +137,12 @@ def fit_languages(
         empty = np.zeros((1 << BITS, 0), np.float32)
         return LanguageModel(languages, code, code.astype(float), empty, np.zeros(0), margin)
 
-    @F.pandas_udf("feature array<int>, value array<float>")
+    @F.pandas_udf("feature binary, value binary")
     def profile(texts: pd.Series) -> pd.DataFrame:
         rows = []
         for t in texts:
             text, feature, count = ngram_counts([t], ORDERS, BITS)
-            rows.append((feature.astype(np.int32), _profile(count, text, 1).astype(np.float32)))
+            rows.append((feature.astype(np.int32).tobytes(), _profile(count, text, 1).astype(np.float32).tobytes()))
         return pd.DataFrame(rows, columns=["feature", "value"])
 
     sample = training_sample(usable, "doc_id", "_label", max(1, max_rows // len(languages)), seed)
@@ -150,7 +150,7 @@ def fit_languages(
     rows = texts.dropDuplicates(["doc_id"]).select("_label", profile("text").alias("p")).select("_label", "p.*").toPandas()
     x = np.zeros((len(rows), 1 << BITS), np.float32)
     for i, (feature, value) in enumerate(zip(rows["feature"], rows["value"], strict=True)):
-        x[i, feature] = value
+        x[i, np.frombuffer(feature, np.int32)] = np.frombuffer(value, np.float32)
     which = np.searchsorted(np.array(languages, dtype=object), rows["_label"].to_numpy(dtype=object))
     wanted = code[which]
     weights, intercepts = fit_logistic(x, (wanted > 0).astype(np.float32), l2)
