@@ -132,23 +132,10 @@ def audit_rows(capacity: DataFrame) -> DataFrame:
     """
     warning = _oversized(capacity)
     info = _candidate(capacity)
-    max_text = F.coalesce(F.col("max_records").cast("string"), F.lit("an unknown number of"))
-    count_text = F.coalesce(F.col("record_count").cast("string"), F.lit("an unknown number of"))
-    warn_msg = F.format_string(
-        "Table %s is too large for EntireTable caching: %s records fit in %s KB but it holds %s records, "
-        "so it is cached on disk instead of in memory.",
-        F.col("table_name"), max_text, F.col("budget_kb").cast("string"), count_text,
-    )
-    fit_text = F.when(F.col("fits"), F.lit("fits")).when(~F.col("fits"), F.lit("does not fit")).otherwise(
-        F.lit("may or may not fit")
-    )
-    info_msg = F.format_string(
-        "Table %s (cache level %s) %s in %s KB as an EntireTable cache: %s records fit and it holds %s records.",
-        F.col("table_name"), F.col("cache_level"), fit_text, F.col("budget_kb").cast("string"),
-        max_text, count_text,
-    )
+    about = F.when(warning, F.lit("over budget")).otherwise(F.lit("caching candidate"))
+    message = F.format_string("%s: %s (%s KB)", F.col("table_name"), about, F.col("budget_kb").cast("string"))
     return capacity.where(warning | info).select(
         *CAPACITY_COLUMNS,
         F.when(warning, F.lit("warning")).otherwise(F.lit("info")).alias("severity"),
-        F.when(warning, warn_msg).otherwise(info_msg).alias("message"),
+        message.alias("message"),
     )

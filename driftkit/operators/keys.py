@@ -18,7 +18,7 @@ not ranked by one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from driftkit.functions.names import name_key
@@ -30,8 +30,8 @@ FIELD_ELEMENT = 42
 
 
 def distinct_records(dictionary: DataFrame) -> DataFrame:
-    """One row per record: exact repeats of a record share its ``rec_id``."""
-    return dictionary.select(*DICTIONARY_COLUMNS).dropDuplicates(["rec_id"])
+    """The dictionary without exact repeats of a row."""
+    return dictionary.select(*DICTIONARY_COLUMNS).distinct()
 
 
 def representative_fields(dictionary: DataFrame) -> DataFrame:
@@ -59,6 +59,11 @@ def _parent_names(model_element: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- step 1
 
 
+def _name_pair() -> Column:
+    """Both name keys as one value, so that headers without one of the names still match each other."""
+    return F.struct(name_key("name").alias("name"), name_key("sql_name").alias("sql_name"))
+
+
 def find_duplicate_tables(dictionary: DataFrame) -> DataFrame:
     """Headers that repeat an earlier header's name pair, with their rank ``rn``.
 
@@ -66,19 +71,19 @@ def find_duplicate_tables(dictionary: DataFrame) -> DataFrame:
     ``rec_id``; every header but the first of its group is returned.
     """
     headers = dictionary.where(F.col("field_id") == 0).select(
-        *DICTIONARY_COLUMNS, name_key("name").alias("_name_key"), name_key("sql_name").alias("_sql_key")
+        *DICTIONARY_COLUMNS, _name_pair().alias("_pair")
     )
-    ranked = row_numbers(headers, ["_name_key", "_sql_key"], "rec_id")
+    ranked = row_numbers(headers, ["_pair"], "rec_id")
     return ranked.where(F.col("rn") > 1).select(*DICTIONARY_COLUMNS, "rn")
 
 
 def _later_headers(dictionary: DataFrame) -> DataFrame:
     """Headers that are not the earliest record of their name pair (no ranking needed)."""
     headers = dictionary.where(F.col("field_id") == 0).select(
-        "rec_id", "table_id", name_key("name").alias("_name_key"), name_key("sql_name").alias("_sql_key")
+        "rec_id", "table_id", _name_pair().alias("_pair")
     )
-    first = headers.groupBy("_name_key", "_sql_key").agg(F.min("rec_id").alias("_first"))
-    return headers.join(first, ["_name_key", "_sql_key"]).where(F.col("rec_id") > F.col("_first"))
+    first = headers.groupBy("_pair").agg(F.min("rec_id").alias("_first"))
+    return headers.join(first, "_pair").where(F.col("rec_id") > F.col("_first"))
 
 
 def drop_duplicate_tables(dictionary: DataFrame, protect_survivor: bool = False) -> DataFrame:

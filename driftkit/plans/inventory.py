@@ -69,6 +69,11 @@ def dll_version_inventory_from_files(spark: SparkSession, tables_dir: str, binar
     return inv.version_inventory(_selected(spark, tables_dir), versions)
 
 
+def extract_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Version texts in the bytes of every collected library."""
+    return inv.extract_versions(read_table(spark, tables_dir, "file_binaries"))
+
+
 def dll_version_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per library name: whether all hosts that read it hold one file version."""
     return inv.version_drift(dll_version_inventory(spark, tables_dir))

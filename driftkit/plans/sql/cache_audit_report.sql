@@ -16,9 +16,7 @@ WITH r AS (
 )
 , audit AS (
   SELECT *,
-         cache_level = 'EntireTable' AND record_count > max_records AS is_warning,
-         coalesce(CAST(max_records AS VARCHAR), 'an unknown number of') AS max_text,
-         coalesce(CAST(record_count AS VARCHAR), 'an unknown number of') AS count_text
+         cache_level = 'EntireTable' AND record_count > max_records AS is_warning
   FROM capacity
   WHERE table_type = 'Regular'
     AND upper(table_name) NOT IN ('AIFSQLCDCENABLEDTABLES', 'AIFSQLCTTRIGGERS', 'AIFSQLCTVERSION')
@@ -28,13 +26,6 @@ WITH r AS (
 SELECT table_name, table_type, table_group, cache_level, record_size, record_count, budget_kb,
        max_records, fits,
        CASE WHEN is_warning THEN 'warning' ELSE 'info' END AS severity,
-       CASE WHEN is_warning
-            THEN 'Table ' || table_name || ' is too large for EntireTable caching: ' || max_text
-                 || ' records fit in ' || CAST(budget_kb AS VARCHAR) || ' KB but it holds ' || count_text
-                 || ' records, so it is cached on disk instead of in memory.'
-            ELSE 'Table ' || table_name || ' (cache level ' || cache_level || ') '
-                 || CASE WHEN fits THEN 'fits' WHEN NOT fits THEN 'does not fit' ELSE 'may or may not fit' END
-                 || ' in ' || CAST(budget_kb AS VARCHAR) || ' KB as an EntireTable cache: ' || max_text
-                 || ' records fit and it holds ' || count_text || ' records.'
-       END AS message
+       table_name || CASE WHEN is_warning THEN ': over budget (' ELSE ': caching candidate (' END
+         || CAST(budget_kb AS VARCHAR) || ' KB)' AS message
 FROM audit

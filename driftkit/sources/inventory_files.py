@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from driftkit.operators.inventory import INVENTORY_COLUMNS
+from driftkit.sources import store
 
 # Header of the inventory export, in the order of the inventory columns.
 EXPORT_HEADER = (
@@ -42,19 +42,16 @@ def scan_binaries(spark: SparkSession, root: str, extension: str = "dll") -> Dat
     inventory a separately collected listing for those to show up as not
     accessible.
     """
-    local_root = re.sub(r"^file:(//)?", "", root).rstrip("/") + "/"
     files = (
         spark.read.format("binaryFile")
         .option("recursiveFileLookup", "true")
         .option("pathGlobFilter", _case_insensitive_glob(extension))
         .load(root)
     )
-    path = F.regexp_replace("path", "^file:", "")
-    rest = F.expr(f"substr(_path, {len(local_root) + 1})")
+    path = store.without_scheme(F.col("path"))
+    rest = F.substring(path, F.lit(store.root_length(spark, root) + 1), F.length(path))
     return (
-        files.select(path.alias("_path"), "content")
-        .where(F.col("_path").startswith(local_root))
-        .select(rest.alias("_rest"), "content")
+        files.select(rest.alias("_rest"), "content")
         .select(
             F.substring_index("_rest", "/", 1).alias("host"),
             F.substring_index("_rest", "/", -1).alias("file_name"),

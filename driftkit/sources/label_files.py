@@ -61,9 +61,9 @@ def scan_label_files(spark: SparkSession, root: str, prefix: str = "ABC", lang:
         .select(*split, F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
     )
     line_no = (F.col("_offset") + F.col("_pos")).cast("bigint")
-    path = F.regexp_replace(
-        F.url_decode(F.replace(F.col("_uri"), F.lit("+"), F.lit("%2B"))), "^file:", ""
-    )
+    full = store.without_scheme(F.url_decode(F.replace(F.col("_uri"), F.lit("+"), F.lit("%2B"))))
+    below = F.substring(full, F.lit(store.root_length(spark, root) + 1), F.length(full))
+    path = F.concat(F.lit(root.rstrip("/") + "/"), below)
     return positioned.join(offsets, split).select(
         path.alias("path"),
         line_no.alias("line_no"),

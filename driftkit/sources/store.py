@@ -19,7 +19,8 @@ import time
 import uuid
 from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 COMMITS = "_commits"
 
@@ -30,6 +31,17 @@ def _hadoop_path(spark: SparkSession, path: str):
     return jpath.getFileSystem(sc._jsc.hadoopConfiguration()), jpath
 
 
+def root_length(spark: SparkSession, root: str) -> int:
+    """Length of a folder's full path with its closing slash, whichever way the folder was written."""
+    fs, jpath = _hadoop_path(spark, root)
+    return len(fs.makeQualified(jpath).toUri().getPath().rstrip("/")) + 1
+
+
+def without_scheme(path: Column) -> Column:
+    """A listed file's path without its file system."""
+    return F.regexp_replace(path, "^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", "")
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """True if ``path`` exists on its file system."""
     fs, jpath = _hadoop_path(spark, path)

@@ -45,6 +45,7 @@ SCHEMAS: dict[str, T.StructType] = {
         ("host", S), ("directory", S), ("file_name", S), ("file_version", S), ("product_version", S),
         ("file_description", S), ("product_name", S), ("failed", B), ("reported_at", TS),
     ),
+    "file_binaries": _schema(("host", S), ("directory", S), ("file_name", S), ("content", T.BinaryType())),
 }
 
 TABLE_NAMES: tuple[str, ...] = tuple(SCHEMAS)

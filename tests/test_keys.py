@@ -138,3 +138,16 @@ def test_repair_restores_model_ids(spark, perm, fperm):
     assert {r.next_val: r.tab_id for r in out.sequences.collect()} == {t: t for t in tables}
     again = reconcile(out.dictionary, out.sequences, me, md)
     assert {r.rec_id: (r.table_id, r.field_id) for r in again.dictionary.collect()} == got
+
+
+def test_headers_without_a_sql_name_are_duplicates_too(spark):
+    rows = [(1, 10, 0, 0, "A", None), (2, 11, 0, 0, "a", None), (3, 12, 0, 0, "B", None), (4, 11, 1, 1, "F", "F")]
+    dictionary = spark.createDataFrame(rows, "rec_id long, table_id long, field_id long, array_idx int, name string, sql_name string")
+    assert [(r.rec_id, r.rn) for r in keys.find_duplicate_tables(dictionary).collect()] == [(2, 2)]
+    assert sorted(r.rec_id for r in keys.drop_duplicate_tables(dictionary).collect()) == [1, 3]
+
+
+def test_different_rows_with_one_record_id_stay(spark):
+    rows = [(1, 10, 0, 0, "A", "A"), (1, 10, 0, 0, "A", "A"), (1, 10, 5, 1, "F", "F")]
+    dictionary = spark.createDataFrame(rows, "rec_id long, table_id long, field_id long, array_idx int, name string, sql_name string")
+    assert keys.distinct_records(dictionary).count() == 2

@@ -3,7 +3,11 @@
 import csv
 import os
 
+import pytest
+
 from driftkit.sources.inventory_files import EXPORT_HEADER, read_host_list, scan_binaries, write_inventory_csv
+from driftkit.operators.labels import tag_branch
+from driftkit.sources.label_files import scan_label_files
 from driftkit.sources.tables import scan_table
 
 
@@ -43,6 +47,19 @@ def test_scan_binaries_layout(spark, scratch_dir):
     }
 
 
+@pytest.mark.parametrize("form", ["{0}", "{0}/", "file:{0}", "file://{0}", "{1}//files", "{1}/./files", "relative"])
+def test_scans_give_the_same_rows_for_every_form_of_root(spark, scratch_dir, form):
+    os.makedirs(f"{scratch_dir}/files/main/c")
+    with open(f"{scratch_dir}/files/main/c/a.dll", "wb") as f:
+        f.write(b"MZ")
+    with open(f"{scratch_dir}/files/main/c/axABCen-us.ald", "w") as f:
+        f.write("@ABC1 One\n")
+    root = os.path.relpath(f"{scratch_dir}/files") if form == "relative" else form.format(f"{scratch_dir}/files", scratch_dir)
+    assert [(r.host, r.directory, r.file_name) for r in scan_binaries(spark, root).collect()] == [("main", "c", "a.dll")]
+    lines = tag_branch(scan_label_files(spark, root), root)
+    assert [(r.branch, r.line) for r in lines.collect()] == [("main", "@ABC1 One")]
+
+
 def test_inventory_csv_export(spark, scratch_dir):
     rows = [("SERVER1", "6.3.5000.3084", "6.3.5000.3084", "Erp.Retail.TestConnector.dll",
              "c/Program Files/Erp/60/Server/Server1/bin/Connectors", " ", "Erp Platform", "Success"),
