@@ -13,6 +13,7 @@ known feature.
 
 from __future__ import annotations
 
+import zlib
 from dataclasses import dataclass
 
 import numpy as np
@@ -55,12 +56,21 @@ class ToxicityModel:
         return toxicity.asNondeterministic()(text)
 
 
+def _packed(features: np.ndarray) -> bytes:
+    """Ascending features as compressed steps, a fraction of their size."""
+    return zlib.compress(np.diff(features, prepend=0).astype(np.int32).tobytes(), 1)
+
+
+def _unpacked(packed: bytes) -> np.ndarray:
+    return np.cumsum(np.frombuffer(zlib.decompress(packed), np.int32))
+
+
 def _sampled_features(documents: DataFrame, sample: DataFrame, label: str) -> list:
     """(label, n-gram features of the text) of each sampled document."""
 
     @F.pandas_udf("binary")
     def features(texts: pd.Series) -> pd.Series:
-        return pd.Series([ngram_counts([t or ""], ORDERS, BITS)[1].astype(np.int32).tobytes() for t in texts], dtype=object)
+        return pd.Series([_packed(ngram_counts([t or ""], ORDERS, BITS)[1]) for t in texts], dtype=object)
 
     rows = documents.select("doc_id", "text").join(F.broadcast(sample), "doc_id").dropDuplicates(["doc_id"])
     return rows.select(label, features("text").alias("features")).toPandas().itertuples(index=False)
@@ -86,14 +96,14 @@ def fit_toxicity(
     odds = (shares.get(1, 0) + 0.5) / (shares.get(0, 0) + 0.5)
     sample = training_sample(marked, "doc_id", "_label", rows_per_label, seed)
     found = _sampled_features(documents, sample, "_label") if len(shares) == 2 else []
-    rows = [(value, np.frombuffer(features, np.int32)) for value, features in found]
+    rows = list(found)
     y = np.array([r[0] for r in rows], np.float32)
     if not 0 < y.sum() < len(y):
         return ToxicityModel(np.zeros(1 << BITS, np.float32), float(np.log(odds)))
 
     held = {value: np.zeros(1 << BITS, np.int64) for value in (0, 1)}
     for value, features in rows:
-        held[value][features] += 1
+        held[value][_unpacked(features)] += 1
     toxic, clean = held[1] / y.sum(), held[0] / (len(y) - y.sum())
     ratio = np.log((held[1] + 1.0) / (y.sum() + 2.0)) - np.log((held[0] + 1.0) / (len(y) - y.sum() + 2.0))
     share = (held[0] + held[1]) / len(y)
@@ -105,7 +115,7 @@ def fit_toxicity(
     column[chosen] = np.arange(len(chosen))
     x = np.zeros((len(rows), len(chosen)), np.float32)
     for i, (_, features) in enumerate(rows):
-        at = column[features]
+        at = column[_unpacked(features)]
         at = at[at >= 0]
         x[i, at] = ratio[chosen[at]]
     fitted, bias = fit_logistic(x, y[:, None], l2)
