@@ -28,7 +28,7 @@ from sentencepiece import SentencePieceProcessor
 MARK = "▁"
 TEXTS_AT_ONCE = 256
 CHARS_AT_ONCE = 2_000_000
-WORDS_KEPT = 1_000_000
+WORDS_KEPT = 600_000
 
 
 class Vocabulary:
