@@ -22,7 +22,7 @@ from driftkit.llm.classifiers import fit_logistic, ngram_counts, sum_by_text, tr
 
 ORDERS = (1, 2, 3)
 BITS = 12
-TEXTS_AT_ONCE = 512
+TEXTS_AT_ONCE = 64
 UNDETERMINED = "und"
 
 

@@ -26,7 +26,7 @@ from driftkit.llm.classifiers import fit_logistic, ngram_counts, sigmoid, sum_by
 
 ORDERS = (3, 4, 5, 6)
 BITS = 20
-TEXTS_AT_ONCE = 512
+TEXTS_AT_ONCE = 64
 
 
 @dataclass(frozen=True)
