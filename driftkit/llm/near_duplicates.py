@@ -32,8 +32,8 @@ from pyspark.sql import functions as F
 from driftkit.llm.components import connected_components
 from driftkit.llm.shingles import set_id, shingle_sets
 
-SHINGLES_PER_PART = 2_000_000
-SHINGLES_AT_ONCE = 2_000_000
+SHINGLES_PER_PART = 1_000_000
+SHINGLES_AT_ONCE = 1_000_000
 TEXTS_AT_ONCE = 1000
 FEW_COMPONENTS = 32
 PROFILE = ("set_id", "n", "group", "prefix", "shingles")

@@ -210,6 +210,7 @@ def encode_documents(documents: DataFrame, model: bytes) -> DataFrame:
                     [batch["doc_id"].slice(start, len(texts)), pa.array(np.diff(ends), pa.int64()), tokens, pa.array(back)],
                     ["doc_id", "n_tokens", "token_ids", "round_trip"],
                 )
+        encoder.forget()  # the worker process goes on to other tasks
 
     return documents.select("doc_id", "text").mapInArrow(
         encode, "doc_id long, n_tokens long, token_ids array<int>, round_trip boolean"
