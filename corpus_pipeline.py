@@ -21,6 +21,7 @@ from driftkit.llm.source_mix import plan_mix, repeat_texts, word_count
 from driftkit.llm.toxicity import fit_toxicity
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
+IDS_TO_BROADCAST = 1_000_000
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -31,9 +32,19 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each group of near duplicates, that with the smallest doc_id; texts without words all stay."""
-    groups = near_duplicates(docs).filter("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(groups, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"]).select(*COLUMNS)
+    """One document of each group of near duplicates, that with the smallest doc_id; texts without words all stay.
+
+    Rows that share a doc_id stay or go together, exact repeats once.  Only ids
+    are joined: up to a million go to every task, so that texts aren't shuffled.
+    """
+    small = lambda ids: F.broadcast(ids) if ids.count() <= IDS_TO_BROADCAST else ids
+    later = small(near_duplicates(docs).filter("doc_id <> component_id").select("doc_id").distinct().checkpoint())
+    repeated = small(docs.groupBy("doc_id").count().filter("count > 1 and doc_id is not null").select("doc_id").checkpoint())
+    kept = docs.select(*COLUMNS).join(later, "doc_id", "left_anti")
+    if repeated.isEmpty():
+        return kept.select(*COLUMNS)
+    once = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    return kept.join(repeated, "doc_id", "left_anti").unionByName(once).select(*COLUMNS)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -43,11 +54,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataF
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Every source at least once, and half as many words again shared out so that small sources gain most.
-
-    A source weighs its size plus half the mean size of all, and none is taken
-    more than twice.
-    """
+    """One and a half times all words, each source in proportion to its size, so that none loses a document."""
     sized = docs.withColumn("size", word_count(F.col("text")))
     sizes = sized.groupBy("source").agg(F.sum("size").alias("weight"))
     taken = plan_mix(sized, sizes, repeats=1.5, max_repeats=2.0).take(sized)
