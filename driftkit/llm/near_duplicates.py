@@ -193,10 +193,13 @@ def _links(profiles: DataFrame, percent: int) -> DataFrame:
     sizes_meet = (100 * F.col("most") >= percent * F.col("n_2")) & (100 * F.col("most_2") >= percent * F.col("n"))
     meet = present.join(other, "shingle").filter(
         (F.col("component") < F.col("component_2")) & sizes_meet & enough("rest", "rest_2", "n", "n_2")
-    ).select("shingle", "component", "component_2")
+    ).select("shingle", "component", "component_2", "rest_2", "n_2", "most_2")
     second = placed.select("shingle", *(F.col(c).alias(f"{c}_2") for c in ("component", "set_id", "n", "rest")))
     remaining = (
         meet.join(placed, ["shingle", "component"])
+        .filter((100 * F.col("most_2") >= percent * F.col("n")) & (100 * F.col("n") >= percent * F.col("n_2")))
+        .filter(enough("rest", "rest_2", "n", "n_2"))
+        .drop("rest_2", "n_2", "most_2")
         .join(second, ["shingle", "component_2"])
         .filter(fits(F.col("n"), F.col("n_2")) & enough("rest", "rest_2", "n", "n_2"))
         .select(F.col("set_id").alias("a"), F.col("set_id_2").alias("b"))
