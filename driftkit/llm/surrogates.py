@@ -43,7 +43,7 @@ PATTERNS = {
 _ANY = "|".join(PATTERNS.values())
 _MARK = "\x00\x01\x00"
 MAX_REDRAWS = 64
-DOCUMENTS_TO_BROADCAST = 100_000
+VALUES_TO_BROADCAST = 100_000
 
 
 def _may_hold(text: Column) -> Column:
@@ -166,7 +166,7 @@ def replace_personal_data(documents: DataFrame, key: str, text: str = "text") ->
         lookup = per_document.groupBy(F.col("doc_id").alias("_doc")).agg(
             F.map_from_entries(F.collect_list(F.struct("same", "redraw"))).alias("_redrawn")
         ).checkpoint()
-        if lookup.count() <= DOCUMENTS_TO_BROADCAST:
+        if lookup.agg(F.sum(F.size("_redrawn"))).first()[0] <= VALUES_TO_BROADCAST:
             lookup = F.broadcast(lookup)
         rows = rows.join(lookup, F.col("doc_id").eqNullSafe(F.col("_doc")), "left")
         again = F.col("_redrawn")
