@@ -74,7 +74,7 @@ def _nibbles(*parts: Column) -> Column:
     """128 numbers from 0 to 15 that depend on all parts."""
     text = F.concat_ws("\x1f", *parts)
     digits = F.split(F.concat(F.sha2(text, 256), F.sha2(F.concat(text, F.lit("\x1f")), 256)), "")
-    return F.transform(digits, lambda d: F.conv(d, 16, 10).cast("int"))
+    return F.transform(digits, lambda d: F.instr(F.lit("0123456789abcdef"), d) - 1)
 
 
 def _pick(words: tuple[str, ...], n: Column) -> Column:
@@ -98,9 +98,16 @@ def _shaped(value: Column, noise: Column) -> Column:
 
 
 def surrogate(value: Column, key: str, redraw: Column) -> Column:
-    """A made-up value of the same type, from the value, the key and how often it was drawn again."""
-    kind, same = _kind(value), _same(value)
-    noise = _nibbles(F.lit(key), same, redraw.cast("string"))
+    """A made-up value of the same type, from the value, the key and how often it was drawn again.
+
+    The value's type and noise stand in an array of one element, so that Spark
+    works them out once per value and not at each use.
+    """
+    known = F.struct(_kind(value).alias("kind"), _nibbles(F.lit(key), _same(value), redraw.cast("string")).alias("noise"))
+    return F.get(F.transform(F.array(known), lambda k: _made_up(value, k["kind"], k["noise"])), 0)
+
+
+def _made_up(value: Column, kind: Column, noise: Column) -> Column:
     at = lambda i: F.get(noise, F.lit(i))
 
     host = F.concat(F.lit("mail"), F.array_join(F.slice(noise, 40, 4), ""), F.lit(".example.net"))
@@ -134,16 +141,22 @@ def surrogate(value: Column, key: str, redraw: Column) -> Column:
 
 def _redrawn(values: DataFrame, key: str) -> DataFrame:
     """(same, redraw) of the values whose first surrogate clashes with another's or with a real value."""
-    drawn = values.withColumn("redraw", F.lit(0)).checkpoint()
-    real = drawn.select(F.col("same").alias("taken"))
+    tasks = int(values.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def draw(rows: DataFrame) -> DataFrame:
+        made = rows.withColumn("made", surrogate(F.col("value"), key, F.col("redraw")))
+        return made.withColumn("taken", _same(F.col("made"))).drop("made").checkpoint()
+
+    made = draw(values.select("same", "value", F.lit(0).alias("redraw")).repartition(tasks, "same"))
+    real = made.select(F.col("same").alias("taken"))
     for _ in range(MAX_REDRAWS):
-        made = drawn.withColumn("taken", _same(surrogate(F.col("value"), key, F.col("redraw"))))
         first = made.groupBy("taken").agg(F.min(F.struct("redraw", "same")).alias("keeps"), F.count("*").alias("n")).filter("n > 1")
         clash = made.join(first, "taken").filter(F.struct("redraw", "same") != F.col("keeps")).select("same")
-        again = clash.union(made.join(real, "taken", "left_semi").select("same")).distinct().withColumn("again", F.lit(1)).checkpoint()
+        again = clash.union(made.join(real, "taken", "left_semi").select("same")).distinct().checkpoint()
         if again.isEmpty():
-            return drawn.filter("redraw > 0").select("same", "redraw")
-        drawn = drawn.join(again, "same", "left").select("same", "value", (F.col("redraw") + F.coalesce("again", F.lit(0))).alias("redraw")).checkpoint()
+            return made.filter("redraw > 0").select("same", "redraw")
+        redrawn = made.join(again, "same", "left_semi").select("same", "value", (F.col("redraw") + 1).alias("redraw"))
+        made = made.join(again, "same", "left_anti").unionByName(draw(redrawn)).checkpoint()
     raise ValueError(f"surrogates still clash after {MAX_REDRAWS} draws; the texts hold more values than a type has surrogates")
 
 
