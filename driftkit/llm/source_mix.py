@@ -58,18 +58,23 @@ class SourceMix:
     seed: int
 
     def take(self, documents: DataFrame) -> DataFrame:
-        """``documents`` with columns source_size, target and taken (words, repetitions counted)."""
-        sources = self.sources.withColumnRenamed("source", "_source")
+        """``documents`` with columns source_size, target and taken (words, repetitions counted).
+
+        Columns of ``documents`` with those three names are replaced.
+        """
+        steps = [c for c in self.sources.columns if c != "source"]
+        sources = self.sources.select(F.col("source").alias("_source"), F.struct(*steps).alias("_plan"))
         if self.few_sources:
             sources = F.broadcast(sources)
-        draw = _draw(self.seed)
+        own = [c for c in documents.columns if c not in ("source_size", "target", "taken")]
+        draw, plan = _draw(self.seed), F.col("_plan")
         more = (
-            F.when(draw < F.col("last_draw"), F.col("size"))
-            .when(draw == F.col("last_draw"), F.floor(F.col("size") * F.col("missing") / F.col("last_size")))
+            F.when(draw < plan["last_draw"], F.col("size"))
+            .when(draw == plan["last_draw"], F.floor(F.col("size") * plan["missing"] / plan["last_size"]))
             .otherwise(0)
         )
         return documents.join(sources, F.col("source").eqNullSafe(F.col("_source"))).select(
-            *documents.columns, "source_size", "target", (F.col("size") * F.col("repeats") + more).cast("long").alias("taken")
+            *own, "_plan.source_size", "_plan.target", (F.col("size") * plan["repeats"] + more).cast("long").alias("taken")
         )
 
 
