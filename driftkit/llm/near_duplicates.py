@@ -42,7 +42,7 @@ PROFILE = ("set_id", "n", "group", "prefix", "shingles")
 def _runs(keys: np.ndarray):
     """Where each run of equal keys starts, and a function that packs another array run by run."""
     starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])) if len(keys) else np.zeros(0, np.int64)
-    ends = np.append(starts[1:], len(keys))
+    ends = np.append(starts, len(keys))[1:]
     return starts, lambda x: pa.array([x[a:b].tobytes() for a, b in zip(starts, ends, strict=True)], pa.binary())
 
 
@@ -124,7 +124,7 @@ def _profiled(percent: int):
         known = dict(zip(sizes["set_id"].to_pylist(), sizes["n"].to_pylist(), strict=True))
         starts, _ = _runs(sets)
         rows = []
-        for start, end in zip(starts, np.append(starts[1:], len(sets)), strict=True):
+        for start, end in zip(starts, np.append(starts, len(sets))[1:], strict=True):
             key = int(sets[start])
             size, held = known[key], shingles[start:end]
             length = size - (percent * size + 99) // 100 + 1 - (size - len(held))
