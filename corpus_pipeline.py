@@ -22,6 +22,7 @@ from driftkit.llm.toxicity import fit_toxicity
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 IDS_TO_BROADCAST = 1_000_000
+WORDS_KEPT = 150_000
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -63,7 +64,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Token ids of every document."""
-    return encode_documents(docs, read_piece_model())
+    return encode_documents(docs, read_piece_model(), WORDS_KEPT)
 
 
 STAGES = [

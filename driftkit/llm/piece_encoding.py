@@ -139,8 +139,9 @@ _WORD = re.compile(f"{MARK}*[^{MARK}]+|{MARK}+")
 class Encoder:
     """Encodes batches of texts and keeps the words met so far, up to a limit."""
 
-    def __init__(self, model: bytes) -> None:
+    def __init__(self, model: bytes, words_kept: int = WORDS_KEPT) -> None:
         self.vocabulary = Vocabulary(model)
+        self.words_kept = words_kept
         self.forget()
 
     def forget(self) -> None:
@@ -150,7 +151,7 @@ class Encoder:
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts in a row, and where each text ends in it."""
-        if len(self.numbers) > WORDS_KEPT:
+        if len(self.numbers) > self.words_kept:
             self.forget()
         cut = [_WORD.findall((MARK + t).replace(" ", MARK)) if t else [] for t in texts]
         new = sorted({w for words in cut for w in words if w not in self.numbers})
@@ -168,8 +169,8 @@ class Encoder:
 
 
 @lru_cache(maxsize=2)
-def _encoder(model: bytes) -> Encoder:
-    return Encoder(model)
+def _encoder(model: bytes, words_kept: int) -> Encoder:
+    return Encoder(model, words_kept)
 
 
 def _groups(texts: pa.Array) -> Iterator[tuple[int, list[str | None]]]:
@@ -187,16 +188,17 @@ def _groups(texts: pa.Array) -> Iterator[tuple[int, list[str | None]]]:
         yield start, group
 
 
-def encode_documents(documents: DataFrame, model: bytes) -> DataFrame:
+def encode_documents(documents: DataFrame, model: bytes, words_kept: int = WORDS_KEPT) -> DataFrame:
     """(doc_id, n_tokens, token_ids, round_trip) for every row of ``documents`` (doc_id, text).
 
     ``model`` is the content of a SentencePiece model file.  ``round_trip`` says
     whether decoding gives back the text; it is false for texts that hold the
-    mark itself.  Null and empty texts have no ids.
+    mark itself.  Null and empty texts have no ids.  ``words_kept`` bounds the words
+    that a task remembers: fewer take less memory and more time, for the same ids.
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(model)
+        encoder = _encoder(model, words_kept)
         for batch in batches:
             for start, texts in _groups(batch["text"]):
                 ids, ends = encoder.encode([t or "" for t in texts])
