@@ -238,24 +238,29 @@ VERSIONS_SCHEMA = (
 )
 
 
-def _read_versions(batches):
-    import pandas as pd
-
-    from driftkit.functions.pe_version import MalformedVersion, read_version_strings
-
-    keys = ("FileVersion", "ProductVersion", "FileDescription", "ProductName")
-    for pdf in batches:
-        columns: dict[str, list] = {c: [] for c in (*VERSION_COLUMNS, "failed")}
-        for content in pdf["content"]:
-            try:
-                found, failed = read_version_strings(content), False
-            except MalformedVersion:
-                found, failed = dict.fromkeys(keys), True
-            for column, key in zip(VERSION_COLUMNS, keys):
-                columns[column].append(found[key])
-            columns["failed"].append(failed)
-        out = pdf[list(FILE_KEY)].reset_index(drop=True)
-        yield pd.concat([out, pd.DataFrame(columns)], axis=1)
+def _version_reader(kept: Sequence[str]):
+    """A function that reads the versions in batches of files and carries the ``kept`` columns along."""
+
+    def read(batches):
+        import pandas as pd
+
+        from driftkit.functions.pe_version import MalformedVersion, read_version_strings
+
+        keys = ("FileVersion", "ProductVersion", "FileDescription", "ProductName")
+        for pdf in batches:
+            columns: dict[str, list] = {c: [] for c in (*VERSION_COLUMNS, "failed")}
+            for content in pdf["content"]:
+                try:
+                    found, failed = read_version_strings(content), False
+                except MalformedVersion:
+                    found, failed = dict.fromkeys(keys), True
+                for column, key in zip(VERSION_COLUMNS, keys):
+                    columns[column].append(found[key])
+                columns["failed"].append(failed)
+            out = pdf[[*FILE_KEY, *kept]].reset_index(drop=True)
+            yield pd.concat([out, pd.DataFrame(columns)], axis=1)
+
+    return read
 
 
 def extract_versions(binaries: DataFrame) -> DataFrame:
@@ -267,4 +272,51 @@ def extract_versions(binaries: DataFrame) -> DataFrame:
     The bytes are parsed in Arrow batches inside the tasks and dropped there,
     so they never reach a shuffle.
     """
-    return binaries.select(*FILE_KEY, "content").mapInPandas(_read_versions, VERSIONS_SCHEMA)
+    return binaries.select(*FILE_KEY, "content").mapInPandas(_version_reader(()), VERSIONS_SCHEMA)
+
+
+def same_version_builds(binaries: DataFrame) -> DataFrame:
+    """Libraries that share name and file version with others of different bytes.
+
+    ``n_files`` counts the files with a row's bytes and ``n_builds`` the
+    different contents, both among all files of that name (in any case) and
+    version.  Only hashes of the bytes are shuffled, and they are counted
+    before they are joined, so a library found on every host stays cheap.
+    """
+    hashed = binaries.select(*FILE_KEY, "content", F.sha2("content", 256).alias("sha256"))
+    schema = VERSIONS_SCHEMA.replace("file_name string,", "file_name string, sha256 string,")
+    files = (
+        hashed.mapInPandas(_version_reader(["sha256"]), schema)
+        .where(F.col("file_version").isNotNull())
+        .select(*FILE_KEY, "file_version", "sha256", F.lower("file_name").alias("_name"))
+    )
+    contents = files.groupBy("_name", "file_version", "sha256").agg(F.count(F.lit(1)).alias("n_files"))
+    builds = contents.groupBy("_name", "file_version").agg(F.count(F.lit(1)).alias("n_builds")).where("n_builds > 1")
+    rebuilt = contents.join(builds, ["_name", "file_version"])
+    return files.join(rebuilt, ["_name", "file_version", "sha256"]).select(
+        *FILE_KEY, "file_version", "sha256", "n_files", "n_builds"
+    )
+
+
+def inventory_of_copies(selected_files: DataFrame, binaries: DataFrame) -> DataFrame:
+    """One inventory record per selected file, with the versions in the bytes of its copy.
+
+    Files find their copy by host, folder and name in any case.  A file without
+    a copy is not accessible.
+    """
+    key = [F.lower(c).alias(f"_{c}") for c in FILE_KEY]
+    read = extract_versions(binaries).select(*key, F.struct("failed", *VERSION_COLUMNS).alias("_v"))
+    copies = read.groupBy(*[f"_{c}" for c in FILE_KEY]).agg(F.min("_v").alias("_v"))
+    files = selected_files.select(F.upper("host").alias("host"), "directory", "file_name").distinct().select(*FILE_KEY, *key)
+    found = files.join(copies, [f"_{c}" for c in FILE_KEY], "left")
+    status = F.when(F.col("_v").isNull(), NOT_ACCESSIBLE).when(F.col("_v.failed"), FAILED).otherwise(SUCCESS)
+    return found.select(
+        F.col("host").alias("computer_name"),
+        F.col("_v.file_version"),
+        F.col("_v.product_version"),
+        F.col("file_name").alias("original_name"),
+        F.col("directory").alias("file_path"),
+        F.col("_v.file_description"),
+        F.col("_v.product_name"),
+        status.alias("status"),
+    )

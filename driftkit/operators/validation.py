@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from driftkit.functions.names import name_key
-from driftkit.operators.keys import model_fields, model_tables
+from driftkit.operators.keys import model_fields, model_tables, representative_fields
 
 
 def dictionary_id_collisions(dictionary: DataFrame) -> DataFrame:
@@ -96,3 +96,44 @@ def model_only_elements(model_element: DataFrame, dictionary: DataFrame) -> Data
         "element_handle", "element_type", "name", "model_id", "table_name"
     )
     return missing_tables.unionByName(missing_fields)
+
+
+def agreement_with_model(dictionary: DataFrame, model_element: DataFrame) -> DataFrame:
+    """Per model table, whether the dictionary has its table ID and how many of its field IDs.
+
+    ``status`` is ``missing`` without a header of the table's name, ``matched``
+    if such a header has the model's table ID, else ``mismatched``.  Fields are
+    looked up by name below the model's table ID; those of tables that don't
+    match all count as missing.
+    """
+    headers = dictionary.where(F.col("field_id") == 0).select(name_key("name").alias("_key"), "table_id").distinct()
+    tables = (
+        model_tables(model_element)
+        .select("element_handle", F.col("name").alias("table_name"), "model_id", name_key("name").alias("_key"))
+        .join(headers, "_key", "left")
+        .groupBy("element_handle", "table_name", "model_id")
+        .agg(F.max(F.col("table_id") == F.col("model_id")).alias("_agrees"))
+        .withColumn("status", F.when(F.col("_agrees"), "matched").when(~F.col("_agrees"), "mismatched").otherwise("missing"))
+    )
+    held = representative_fields(dictionary).select("table_id", name_key("name").alias("_key"), "field_id").distinct()
+    fields = (
+        model_fields(model_element)
+        .select(
+            F.col("element_handle").alias("_field"), F.col("parent_handle").alias("element_handle"),
+            F.col("model_id").alias("_wanted"), name_key("name").alias("_key"),
+        )
+        .join(tables.select("element_handle", F.when(F.col("_agrees"), F.col("model_id")).alias("table_id")), "element_handle")
+        .join(held, ["table_id", "_key"], "left")
+        .groupBy("element_handle", "_field")
+        .agg(F.max(F.col("field_id") == F.col("_wanted")).alias("_agrees"))
+    )
+    counts = fields.groupBy("element_handle").agg(
+        F.count(F.lit(1)).alias("n_fields"),
+        F.count_if(F.col("_agrees")).alias("n_matched"),
+        F.count_if(~F.col("_agrees")).alias("n_mismatched"),
+        F.count_if(F.col("_agrees").isNull()).alias("n_missing"),
+    )
+    return tables.join(counts, "element_handle", "left").select(
+        "element_handle", "table_name", "model_id", "status",
+        *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("n_fields", "n_matched", "n_mismatched", "n_missing")],
+    )

@@ -168,6 +168,12 @@ def repaired_orphan_sequences(spark: SparkSession, tables_dir: str) -> DataFrame
     return validation.orphan_sequences(result.sequences, result.dictionary)
 
 
+def verify_repaired_dictionary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per model table, whether the repaired dictionary would agree with its table and field IDs.  Publishes nothing."""
+    _, result = _dry_run(spark, tables_dir)
+    return validation.agreement_with_model(result.dictionary, _model(spark, tables_dir))
+
+
 def snapshot_tables(
     spark: SparkSession, tables_dir: str, target: str | None = None, force: bool = True
 ) -> DataFrame:

@@ -7,12 +7,18 @@ of that file; the drift, outlier and status reports are built on it.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from driftkit.operators import inventory as inv
-from driftkit.sources.inventory_files import scan_binaries
+from driftkit.sources import store
+from driftkit.sources.inventory_files import read_host_list, scan_binaries, write_inventory_csv
 from driftkit.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 
 def _hosts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "hosts", ["host", "reachable"])
@@ -74,6 +80,41 @@ def extract_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return inv.extract_versions(read_table(spark, tables_dir, "file_binaries"))
 
 
+def same_version_builds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Libraries whose bytes differ although name and file version are the same."""
+    return inv.same_version_builds(read_table(spark, tables_dir, "file_binaries"))
+
+
+def export_dll_inventory(
+    spark: SparkSession, tables_dir: str, host_list: str | None = None, out_dir: str | None = None
+) -> DataFrame:
+    """Inventory the requested hosts from their libraries' bytes, and export it as CSV.
+
+    ``host_list`` is a text file with one host per line; without it every known
+    host is requested.  ``out_dir`` (a new folder) receives the export below
+    ``inventory`` and the requested hosts that aren't reachable, which give no
+    records, below ``unreachable_hosts``.
+    """
+    out_dir = out_dir or store.new_run_dir(spark, "inventory")
+    hosts = _hosts(spark, tables_dir)
+    requested = read_host_list(spark, host_list) if host_list else hosts.select("host")
+    reachable = inv.reachable_hosts(hosts, requested)
+
+    unreachable = requested.select(F.upper("host").alias("host")).distinct().join(reachable, "host", "left_anti")
+    unreachable.write.text(f"{out_dir}/unreachable_hosts")
+    n_unreachable = spark.read.text(f"{out_dir}/unreachable_hosts").count()
+    if n_unreachable:
+        log.warning("%d requested hosts aren't reachable; they are listed in %s/unreachable_hosts", n_unreachable, out_dir)
+
+    instances = read_table(spark, tables_dir, "server_instances", ["host", "drive", "instance"])
+    listing = read_table(spark, tables_dir, "file_listing", list(inv.FILE_KEY))
+    selected = inv.select_files(listing, inv.search_locations(reachable, instances))
+    store.ensure_checkpoint_dir(spark)
+    records = inv.inventory_of_copies(selected, read_table(spark, tables_dir, "file_binaries")).checkpoint()
+    write_inventory_csv(records, f"{out_dir}/inventory")
+    return records
+
+
 def dll_version_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per library name: whether all hosts that read it hold one file version."""
     return inv.version_drift(dll_version_inventory(spark, tables_dir))

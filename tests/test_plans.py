@@ -8,7 +8,8 @@ from driftkit.plans import dictionary
 from driftkit.plans.catalog import jobs
 from driftkit.streaming import version_reports
 
-JOBS = {name: fn for name, fn in jobs().items() if name != "ingest_version_reports"}
+READ_BYTES = {"extract_versions", "same_version_builds", "export_dll_inventory"}
+JOBS = {name: fn for name, fn in jobs().items() if name not in READ_BYTES | {"ingest_version_reports"}}
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "PythonUDF")
 
 
