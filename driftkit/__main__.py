@@ -1,9 +1,9 @@
 """Run a driftkit job from the command line.
 
     python -m driftkit list
-    python -m driftkit run JOB TABLES_DIR [--out PATH] [--master URL]
+    python -m driftkit run JOB TABLES_DIR --out PATH [--master URL]
 
-``run`` prints the result, or writes it as parquet to ``--out`` (a new path).
+``run`` writes the whole result as parquet to ``--out`` (a new path).
 """
 
 from __future__ import annotations
@@ -22,9 +22,8 @@ def main(argv: list[str] | None = None) -> int:
     run = sub.add_parser("run", help="run one job over a folder of tables")
     run.add_argument("job")
     run.add_argument("tables_dir")
-    run.add_argument("--out", help="write the result as parquet to this new path")
+    run.add_argument("--out", required=True, help="write the result as parquet to this new path")
     run.add_argument("--master", help="Spark master, e.g. local[*]; default: the cluster's")
-    run.add_argument("--rows", type=int, default=50, help="rows to print when --out is not given")
     args = parser.parse_args(argv)
 
     catalog = jobs()
@@ -41,10 +40,7 @@ def main(argv: list[str] | None = None) -> int:
 
     spark = build_session(args.master)
     result = catalog[args.job](spark, args.tables_dir)
-    if args.out:
-        result.write.mode("errorifexists").parquet(args.out)
-    else:
-        result.show(args.rows, truncate=False)
+    result.write.mode("errorifexists").parquet(args.out)
     return 0
 
 
