@@ -4,12 +4,13 @@ A window partitioned by a key sends all rows of a key to one task.  When one
 key holds a large share of the rows (one table with most of the fields, one
 file reported again and again), that task does most of the work.  These
 helpers split every group into ranges of its numeric ordering column, sized
-from the group's own count, so no range holds much more than
-``rows_per_range`` rows when the ordering values are spread evenly:
+from the group's own count.  A range that still holds more than twice
+``rows_per_range`` rows, because values crowd there, is split once more:
 
 1. per group: smallest and largest ordering value and row count (an
    aggregation that combines map-side);
-2. per row: its range, ``(value - smallest) div width``;
+2. per row: its range, ``(value - smallest) div width``, and its part of an
+   overfull range, found in the same way from that range's own values;
 3. a window per (group, range) numbers rows, or finds the previous row;
 4. per (group, range): row count and last row, and over those few rows per
    group a running total and the previous range's last row;
@@ -36,18 +37,26 @@ def _numeric(df: DataFrame, column: str) -> Column:
     return F.col(column).cast("bigint")
 
 
+def _width(rows_per_range: int) -> Column:
+    """Width of equal ranges between ``_lo`` and ``_hi`` that hold ``rows_per_range`` of ``_cnt`` evenly spread rows."""
+    span = (F.col("_hi") - F.col("_lo")).cast("double") + 1.0
+    return F.greatest(F.lit(1).cast("bigint"), F.ceil(span * rows_per_range / F.col("_cnt")).cast("bigint"))
+
+
 def _with_ranges(df: DataFrame, groups: Sequence[str], order: str, rows_per_range: int) -> DataFrame:
+    stats = F.min("_v").alias("_lo"), F.max("_v").alias("_hi"), F.count(F.lit(1)).alias("_cnt")
     with_value = df.withColumn("_v", _numeric(df, order))
-    stats = with_value.groupBy(*groups).agg(
-        F.min("_v").alias("_lo"), F.max("_v").alias("_hi"), F.count(F.lit(1)).alias("_cnt")
+    whole = with_value.groupBy(*groups).agg(*stats).select(*groups, "_lo", _width(rows_per_range).alias("_width"))
+    ranged = with_value.join(whole, list(groups)).withColumn("_wide", F.expr("(_v - _lo) div _width")).drop("_lo", "_width")
+    overfull = (
+        ranged.groupBy(*groups, "_wide").agg(*stats).where(F.col("_cnt") > 2 * rows_per_range)
+        .select(*groups, "_wide", "_lo", _width(rows_per_range).alias("_width"))
     )
-    span = (F.col("_hi") - F.col("_lo")).cast("double") + 1.0
-    width = F.greatest(F.lit(1).cast("bigint"), F.ceil(span * rows_per_range / F.col("_cnt")).cast("bigint"))
-    stats = stats.select(*groups, "_lo", width.alias("_width"))
+    part = F.coalesce(F.expr("(_v - _lo) div _width"), F.lit(0).cast("bigint"))
     return (
-        with_value.join(stats, list(groups))
-        .withColumn("_range", F.expr("(_v - _lo) div _width"))
-        .drop("_v", "_lo", "_width")
+        ranged.join(overfull, [*groups, "_wide"], "left")
+        .withColumn("_range", F.struct(F.col("_wide").alias("wide"), part.alias("part")))
+        .drop("_v", "_wide", "_lo", "_width")
     )
 
 

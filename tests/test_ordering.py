@@ -3,7 +3,7 @@
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from driftkit.operators.ordering import previous_values, row_numbers
+from driftkit.operators.ordering import _with_ranges, previous_values, row_numbers
 
 
 def _data(spark):
@@ -31,3 +31,11 @@ def test_previous_values_match_window(spark):
     for per_range in (1_000_000, 10, 1):
         got = sorted(previous_values(df, ["g"], "o", "v", tiebreak=["v"], rows_per_range=per_range).collect())
         assert got == want
+
+
+def test_one_distant_value_leaves_no_overfull_range(spark):
+    df = spark.range(3000).union(spark.createDataFrame([(10**12,)], "id long")).select(F.lit("hot").alias("g"), F.col("id").alias("o"))
+    ranges = _with_ranges(df, ["g"], "o", 100).groupBy("_range").count()
+    assert ranges.agg(F.max("count")).first()[0] <= 200
+    numbers = row_numbers(df, ["g"], "o", rows_per_range=100)
+    assert numbers.where("rn <> least(o, 3000) + 1").isEmpty() and numbers.count() == 3001
