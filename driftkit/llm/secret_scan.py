@@ -4,8 +4,9 @@ Each text starts a worklist of layers.  A layer is searched for credential
 assignments, access keys and long hexadecimal runs; then its URL and Unicode
 escapes are resolved, and its base64 runs decoded and unpacked, and what comes
 out is a new layer, searched in turn.  A layer seen before in the same text is
-not searched again, so the work ends.  Every find is reported at the characters
-of the original text that encode it.
+not searched again, so the work ends; its finds are reported at each place that
+encodes it.  Every find is reported at the characters of the original text that
+encode it.
 
 Texts are scanned whole.  Unpacked data is read piece by piece, so a small text
 that unpacks to a huge one takes time but not memory.  A null or empty text has
@@ -24,6 +25,7 @@ import re
 import zlib
 from bisect import bisect_right
 from collections.abc import Callable, Iterator
+from itertools import chain
 
 import pandas as pd
 from pyspark.sql import Column
@@ -70,7 +72,7 @@ def secrets_in(text: str) -> Iterator[tuple[str, int, int]]:
         yield "hex", m.start(), m.end()
 
 
-def _unescaped(text: str, place: Place) -> Iterator[Layer]:
+def _unescaped(text: str) -> Iterator[Layer]:
     """The text with its URL and Unicode escapes resolved, if it has any."""
     parts: list[str] = []
     marks: list[tuple[int, int, int]] = []  # (offset here, offset in text, characters there; 0: one for one)
@@ -106,7 +108,7 @@ def _unescaped(text: str, place: Place) -> Iterator[Layer]:
         begins, at, width = marks[bisect_right(offsets, i) - 1]
         return (at, at + width) if width else (at + i - begins, at + i - begins + 1)
 
-    yield "".join(parts), lambda start, end: place(char(start)[0], char(end - 1)[1])
+    yield "".join(parts), lambda start, end: (char(start)[0], char(end - 1)[1])
 
 
 def _unpacked(data: bytes) -> Iterator[bytes]:
@@ -138,7 +140,7 @@ def _as_text(piece: bytes) -> str | None:
     return text if all(c.isprintable() or c in "\t\n\r" for c in text) else None
 
 
-def _decoded(text: str, place: Place) -> Iterator[Layer]:
+def _decoded(text: str) -> Iterator[Layer]:
     """What the base64 runs of a text hold, unpacked as often as it is packed."""
     for m in _BASE64.finditer(text):
         run = m.group().translate({45: 43, 95: 47})
@@ -148,7 +150,7 @@ def _decoded(text: str, place: Place) -> Iterator[Layer]:
         except binascii.Error:
             continue
         padded = m.end() + len(re.match("={0,2}", text[m.end() : m.end() + 2]).group())
-        whole = place(m.start(), padded)
+        whole = (m.start(), padded)
         inner = [_unpacked(data)]
         known = {hashlib.sha256(data).digest()}
         while inner:
@@ -163,30 +165,40 @@ def _decoded(text: str, place: Place) -> Iterator[Layer]:
                 yield plain, lambda start, end, whole=whole: whole
 
 
+def _digest(text: str) -> bytes:
+    return hashlib.sha256(text.encode("utf-8", "surrogatepass")).digest()
+
+
+def _add(outer: dict[tuple[str, int, int], int], inner: dict[tuple[str, int, int], int], place: Place) -> None:
+    """Adds the finds of an inner layer to those of the layer that encodes it."""
+    for (kind, start, end), depth in list(inner.items()):
+        find = (kind, *place(start, end))
+        outer[find] = min(outer.get(find, depth + 1), depth + 1)
+
+
 def find_secrets(text: str | None) -> list[tuple[str, int, int, int]]:
     """(kind, start, end, depth) of all secrets, by start and kind; depth 0 is written plainly."""
     if not text:
         return []
-    finds = {(kind, start, end): 0 for kind, start, end in secrets_in(text)}
-    seen = {hashlib.sha256(text.encode("utf-8", "surrogatepass")).digest()}
+    known: dict[bytes, dict[tuple[str, int, int], int]] = {}
 
-    def below(layer: Layer) -> Iterator[Layer]:
-        yield from _unescaped(*layer)
-        yield from _decoded(*layer)
+    def searched(layer: str, digest: bytes) -> tuple[dict[tuple[str, int, int], int], Iterator[Layer]]:
+        known[digest] = {find: 0 for find in secrets_in(layer)}
+        return known[digest], chain(_unescaped(layer), _decoded(layer))
 
-    worklist = [below((text, lambda start, end: (start, end)))]
+    finds, below = searched(text, _digest(text))
+    worklist = [(finds, below, None)]
     while worklist:
-        layer = next(worklist[-1], None)
+        outer, below, place = worklist[-1]
+        layer = next(below, None)
         if layer is None:
             worklist.pop()
-            continue
-        digest = hashlib.sha256(layer[0].encode("utf-8", "surrogatepass")).digest()
-        if digest in seen:
-            continue
-        seen.add(digest)
-        for kind, start, end in secrets_in(layer[0]):
-            finds.setdefault((kind, *layer[1](start, end)), len(worklist))
-        worklist.append(below(layer))
+            if worklist:
+                _add(worklist[-1][0], outer, place)
+        elif (digest := _digest(layer[0])) in known:
+            _add(outer, known[digest], layer[1])
+        else:
+            worklist.append((*searched(layer[0], digest), layer[1]))
     return sorted(((*find, depth) for find, depth in finds.items()), key=lambda f: (f[1], KINDS.index(f[0]), f[2]))
 
 

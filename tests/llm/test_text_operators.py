@@ -143,6 +143,14 @@ def test_secrets_below_layers():
     assert find_secrets(None) == find_secrets("") == [] and mask("clean text") == "clean text"
 
 
+def test_each_copy_of_an_encoded_secret_is_found():
+    secret = "password = abcdefghijkl12"
+    for encoded in (base64.b64encode(secret.encode()).decode(), base64.b64encode(gzip.compress(secret.encode())).decode()):
+        text = f"one {encoded} two {encoded} three"
+        assert [f[1] for f in find_secrets(text)] == [4, text.rindex(encoded)]
+        assert mask(text) == "one [SECRET] two [SECRET] three"
+
+
 def test_surrogates_keep_identity_and_layout(spark):
     texts = ["Ann: ann.b@mail.org, +1 (017) 555-7713.", "again ANN.B@MAIL.ORG and 4111 1111 1111 1111", "Frau Li Bo met Mr. Bo Li", "clean", "", None]
     rows = {r.doc_id: r for r in replace_personal_data(table(spark, texts), "key").collect()}
