@@ -8,6 +8,7 @@ not searched again, so the work ends; its finds are reported at each place that
 encodes it.  Every find is reported at the characters of the original text that
 encode it.
 
+Secrets are ASCII, so decoded bytes are read as Latin-1, whatever else they hold.
 Texts are scanned whole.  Unpacked data is read piece by piece, so a small text
 that unpacks to a huge one takes time but not memory.  A null or empty text has
 no finds.
@@ -18,7 +19,6 @@ from __future__ import annotations
 import base64
 import binascii
 import bz2
-import codecs
 import hashlib
 import lzma
 import re
@@ -79,15 +79,12 @@ def _unescaped(text: str) -> Iterator[Layer]:
     here = last = 0
     for m in _ESCAPES.finditer(text):
         run = m.group()
-        try:
-            if run[0] == "%":
-                plain = bytes.fromhex(run.replace("%", "")).decode("utf-8")
-                widths = [3 * len(c.encode("utf-8")) for c in plain]
-            else:
-                plain = b"".join(int(x, 16).to_bytes(2, "big") for x in run.split("\\u")[1:]).decode("utf-16-be")
-                widths = [6 if ord(c) < 0x10000 else 12 for c in plain]
-        except UnicodeDecodeError:
-            continue
+        if run[0] == "%":
+            plain = bytes.fromhex(run.replace("%", "")).decode("latin-1")
+            widths = [3] * len(plain)
+        else:
+            plain = "".join(chr(int(x, 16)) for x in run.split("\\u")[1:])
+            widths = [6] * len(plain)
         marks.append((here, last, 0))
         parts.append(text[last : m.start()])
         here += m.start() - last
@@ -130,16 +127,6 @@ def _unpacked(data: bytes) -> Iterator[bytes]:
     yield data
 
 
-def _as_text(piece: bytes) -> str | None:
-    """Readable text, or nothing; characters cut at either end of a piece are left out."""
-    start = next((i for i, b in enumerate(piece[:4]) if b & 0xC0 != 0x80), 0)
-    try:
-        text = codecs.getincrementaldecoder("utf-8")().decode(piece[start:])
-    except UnicodeDecodeError:
-        return None
-    return text if all(c.isprintable() or c in "\t\n\r" for c in text) else None
-
-
 def _decoded(text: str) -> Iterator[Layer]:
     """What the base64 runs of a text hold, unpacked as often as it is packed."""
     for m in _BASE64.finditer(text):
@@ -161,8 +148,8 @@ def _decoded(text: str) -> Iterator[Layer]:
                 if (digest := hashlib.sha256(piece).digest()) not in known:
                     known.add(digest)
                     inner.append(_unpacked(piece))
-            elif plain := _as_text(piece):
-                yield plain, lambda start, end, whole=whole: whole
+            else:
+                yield piece.decode("latin-1"), lambda start, end, whole=whole: whole
 
 
 def _digest(text: str) -> bytes:

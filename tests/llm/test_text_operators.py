@@ -151,6 +151,15 @@ def test_each_copy_of_an_encoded_secret_is_found():
         assert mask(text) == "one [SECRET] two [SECRET] three"
 
 
+@pytest.mark.parametrize("other", ["\u00a0", "\ufeff", "\f", "\u3000", "\u200d", "\x00"])
+def test_encoded_secrets_beside_any_character_are_found(other):
+    secret = f"caf\u00e9{other} password = abcdefghijkl12"
+    for data in (secret.encode(), secret.encode("utf-16-le")[:9] + secret.encode(), gzip.compress(secret.encode())):
+        assert mask(f"see {base64.b64encode(data).decode()} end") == "see [SECRET] end"
+    assert "%6Cmn" not in mask("%E9 password%3Dabcdefghijk%6Cmn")
+    assert mask("%E9%70assword=abcdefghijklmn") == "%E9[SECRET]"
+
+
 def test_surrogates_keep_identity_and_layout(spark):
     texts = ["Ann: ann.b@mail.org, +1 (017) 555-7713.", "again ANN.B@MAIL.ORG and 4111 1111 1111 1111", "Frau Li Bo met Mr. Bo Li", "clean", "", None]
     rows = {r.doc_id: r for r in replace_personal_data(table(spark, texts), "key").collect()}
