@@ -2,8 +2,8 @@
 
 Each text starts a worklist of layers.  A layer is searched for credential
 assignments, access keys and long hexadecimal runs; then its URL and Unicode
-escapes are resolved, and its base64 runs decoded and unpacked, and what comes
-out is a new layer, searched in turn.  A layer seen before in the same text is
+escapes are resolved, its base64 runs decoded and packed data unpacked, and what
+comes out is a new layer, searched in turn.  A layer seen before in the same text is
 not searched again, so the work ends; its finds are reported at each place that
 encodes it.  Every find is reported at the characters of the original text that
 encode it.
@@ -17,15 +17,15 @@ no finds.
 from __future__ import annotations
 
 import base64
-import binascii
 import bz2
 import hashlib
 import lzma
 import re
+import string
 import zlib
 from bisect import bisect_right
 from collections.abc import Callable, Iterator
-from itertools import chain
+from itertools import accumulate, chain
 
 import pandas as pd
 from pyspark.sql import Column
@@ -35,6 +35,7 @@ KINDS = ("assign", "access", "hex")
 FINDS = "array<struct<kind string, start long, end long, depth int>>"
 PIECE_BYTES = 4 << 20
 PIECE_OVERLAP = 4096
+READ_BYTES = 64 << 10
 
 _NAMES = ("password", "passwd", "secret", "token", "apikey", "api_key")
 _ASSIGN = re.compile(
@@ -43,19 +44,23 @@ _ASSIGN = re.compile(
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{16,}")
 _ESCAPES = re.compile(r"(?:%[0-9A-Fa-f]{2})+|(?:\\u[0-9A-Fa-f]{4})+")
-_BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}")
-_UNPACKERS: tuple[tuple[bytes, Callable], ...] = (
-    (b"\x1f\x8b", lambda: zlib.decompressobj(31)),
-    (b"\x78\x01", zlib.decompressobj),
-    (b"\x78\x5e", zlib.decompressobj),
-    (b"\x78\x9c", zlib.decompressobj),
-    (b"\x78\xda", zlib.decompressobj),
-    (b"BZh", bz2.BZ2Decompressor),
-    (b"\xfd7zXZ\x00", lzma.LZMADecompressor),
-)
+_DIGITS = frozenset(string.ascii_letters + string.digits + "+/_-")
+_LINE = re.compile(r"[A-Za-z0-9+/_-]+")
+_BREAK = re.compile(r"[ \t]*[\r\n][ \t\r\n]*")
+_BASE64 = re.compile(rf"[A-Za-z0-9+/_-]{{16,}}+(?:{_BREAK.pattern}{_LINE.pattern})*+")
+_UNPACKERS: dict[bytes, Callable] = {
+    b"\x1f\x8b": lambda: zlib.decompressobj(31),
+    b"\x78\x01": zlib.decompressobj,
+    b"\x78\x5e": zlib.decompressobj,
+    b"\x78\x9c": zlib.decompressobj,
+    b"\x78\xda": zlib.decompressobj,
+    b"BZh": bz2.BZ2Decompressor,
+    b"\xfd7zXZ\x00": lzma.LZMADecompressor,
+}
+_PACKED = re.compile(b"|".join(map(re.escape, _UNPACKERS)))
 
 Place = Callable[[int, int], tuple[int, int]]
-Layer = tuple[str, Place]
+Layer = tuple[str | bytes, Place]
 
 
 def secrets_in(text: str) -> Iterator[tuple[str, int, int]]:
@@ -108,52 +113,75 @@ def _unescaped(text: str) -> Iterator[Layer]:
     yield "".join(parts), lambda start, end: (char(start)[0], char(end - 1)[1])
 
 
-def _unpacked(data: bytes) -> Iterator[bytes]:
-    """``data``, or what its compression holds, in overlapping pieces."""
-    for magic, unpacker in _UNPACKERS:
-        if data.startswith(magic):
-            stream, tail = unpacker(), b""
-            try:
-                while not stream.eof:
-                    piece = stream.decompress(data, PIECE_BYTES)
-                    data = getattr(stream, "unconsumed_tail", b"")
-                    if not piece:
-                        return
-                    yield tail + piece
-                    tail = piece[-PIECE_OVERLAP:]
-            except (zlib.error, OSError, lzma.LZMAError, EOFError):
-                pass
-            return
-    yield data
+def _unpacked(data: bytes) -> Iterator[Layer]:
+    """What packed streams anywhere in ``data`` hold, in overlapping pieces."""
+    view, read = memoryview(data), 0
+    for m in _PACKED.finditer(data):
+        if m.start() < read:
+            continue
+        stream, at, tail, more = _UNPACKERS[m.group()](), m.start(), b"", True
+        while more:
+            piece = bytearray()
+            while more and len(piece) < PIECE_BYTES:
+                packed = getattr(stream, "unconsumed_tail", b"")
+                if not packed and getattr(stream, "needs_input", True):
+                    packed = view[at : at + READ_BYTES]
+                    at += len(packed)
+                try:
+                    part = stream.decompress(packed, PIECE_BYTES - len(piece))
+                    more = not stream.eof and bool(packed or part)
+                except (zlib.error, OSError, lzma.LZMAError, EOFError):
+                    part, more = b"", False
+                piece += part
+            if stream.eof:
+                at = read = at - len(stream.unused_data)
+            if piece:
+                yield tail + piece, lambda start, end, whole=(m.start(), at): whole
+            tail = bytes(piece[-PIECE_OVERLAP:])
+
+
+def _first_line(text: str, start: int, least: int) -> int:
+    """Where the base64 run at ``start`` begins, with shorter lines of it that end just before; not below ``least``."""
+    while True:
+        end = start
+        while end > least and text[end - 1] in " \t\r\n":
+            end -= 1
+        before = end
+        while before > least and text[before - 1] in _DIGITS:
+            before -= 1
+        if before == end or not _BREAK.fullmatch(text, end, start):
+            return start
+        start = before
 
 
 def _decoded(text: str) -> Iterator[Layer]:
-    """What the base64 runs of a text hold, unpacked as often as it is packed."""
+    """What the base64 runs of a text hold, read from each of four offsets, as other characters may precede it.
+
+    Runs with only line breaks between them are one.  A find is placed at the
+    whole lines of the run that encode it.
+    """
+    done = 0
     for m in _BASE64.finditer(text):
-        run = m.group().translate({45: 43, 95: 47})
-        run = run[: len(run) - (len(run) % 4 == 1)]
-        try:
-            data = base64.b64decode(run + "=" * (-len(run) % 4))
-        except binascii.Error:
-            continue
-        padded = m.end() + len(re.match("={0,2}", text[m.end() : m.end() + 2]).group())
-        whole = (m.start(), padded)
-        inner = [_unpacked(data)]
-        known = {hashlib.sha256(data).digest()}
-        while inner:
-            piece = next(inner[-1], None)
-            if piece is None:
-                inner.pop()
-            elif any(piece.startswith(magic) for magic, _ in _UNPACKERS):
-                if (digest := hashlib.sha256(piece).digest()) not in known:
-                    known.add(digest)
-                    inner.append(_unpacked(piece))
-            else:
-                yield piece.decode("latin-1"), lambda start, end, whole=whole: whole
-
-
-def _digest(text: str) -> bytes:
-    return hashlib.sha256(text.encode("utf-8", "surrogatepass")).digest()
+        lines = [n.span() for n in _LINE.finditer(text, _first_line(text, m.start(), done), m.end())]
+        done = m.end()
+        run = "".join(text[start:end] for start, end in lines).translate({45: 43, 95: 47})
+        begins = [0, *accumulate(end - start for start, end in lines)]
+        lines[-1] = (lines[-1][0], done + len(re.match("={0,2}", text[done : done + 2]).group()))
+        for skip in range(4):
+            used = len(run) - ((len(run) - skip) % 4 == 1)
+
+            def place(start: int, end: int, skip: int = skip, begins: list = begins, lines: list = lines) -> tuple[int, int]:
+                line = lambda byte_bits: lines[bisect_right(begins, skip + byte_bits // 6) - 1]
+                return line(8 * start)[0], line(8 * end - 1)[1]
+
+            yield base64.b64decode(run[skip:used] + "=" * ((skip - used) % 4)), place
+
+
+def _digest(layer: str | bytes) -> bytes:
+    """Tells layers apart, also a text from equal bytes, as only bytes are unpacked."""
+    if isinstance(layer, str):
+        return b"text" + hashlib.sha256(layer.encode("utf-8", "surrogatepass")).digest()
+    return hashlib.sha256(layer).digest()
 
 
 def _add(outer: dict[tuple[str, int, int], int], inner: dict[tuple[str, int, int], int], place: Place) -> None:
@@ -169,9 +197,10 @@ def find_secrets(text: str | None) -> list[tuple[str, int, int, int]]:
         return []
     known: dict[bytes, dict[tuple[str, int, int], int]] = {}
 
-    def searched(layer: str, digest: bytes) -> tuple[dict[tuple[str, int, int], int], Iterator[Layer]]:
-        known[digest] = {find: 0 for find in secrets_in(layer)}
-        return known[digest], chain(_unescaped(layer), _decoded(layer))
+    def searched(layer: str | bytes, digest: bytes) -> tuple[dict[tuple[str, int, int], int], Iterator[Layer]]:
+        plain = layer if isinstance(layer, str) else layer.decode("latin-1")
+        known[digest] = {find: 0 for find in secrets_in(plain)}
+        return known[digest], chain(_unescaped(plain), _decoded(plain), () if layer is plain else _unpacked(layer))
 
     finds, below = searched(text, _digest(text))
     worklist = [(finds, below, None)]

@@ -4,9 +4,12 @@ All texts, credentials and personal data here are made up for the tests.
 """
 
 import base64
+import bz2
 import gzip
+import lzma
 import os
 import re
+import zlib
 from collections import Counter
 from itertools import combinations
 from urllib.parse import quote
@@ -160,6 +163,24 @@ def test_encoded_secrets_beside_any_character_are_found(other):
     assert mask("%E9%70assword=abcdefghijklmn") == "%E9[SECRET]"
 
 
+@pytest.mark.parametrize("pack", [bytes, gzip.compress, zlib.compress, bz2.compress, lzma.compress])
+def test_secrets_in_wrapped_and_glued_base64_are_found(pack):
+    filler = " ".join(str(i * i) for i in range(90))
+    for n in range(6):
+        data = pack(f"{filler[: 40 + n]} password = abcdefghijkl12 {filler}".encode())
+        encoded = base64.b64encode(data).decode()
+        for glue in ("config/", "a-", "key_", "xyz+"):
+            assert mask(f"see {glue}{encoded} end") == "see [SECRET] end"
+        for width, ends in ((64, "\n"), (76, "\r\n"), (76, "\n    ")):
+            lines = [encoded[i : i + width] for i in range(0, len(encoded), width)]
+            masked = mask(f"see: {ends.join(lines)} end")
+            assert masked.startswith("see: [SECRET]" if pack is not bytes else "see: ") and masked.endswith(" end")
+            left = re.sub(r"\s", "", masked.removeprefix("see: ").removesuffix(" end")).split("[SECRET]")
+            assert len(left) == 2 and b"abcdefghijkl12" not in base64.b64decode(left[0] + "=" * (-len(left[0]) % 4))
+    first = base64.b64encode(pack(b"password = abcdefghijkl12")).decode()
+    assert mask(f"see {first[:9]}\n{first[9:]} end") == "see [SECRET] end"
+
+
 def test_surrogates_keep_identity_and_layout(spark):
     texts = ["Ann: ann.b@mail.org, +1 (017) 555-7713.", "again ANN.B@MAIL.ORG and 4111 1111 1111 1111", "Frau Li Bo met Mr. Bo Li", "clean", "", None]
     rows = {r.doc_id: r for r in replace_personal_data(table(spark, texts), "key").collect()}
