@@ -3,7 +3,7 @@
 Emails, phone numbers, IP addresses, card numbers and titled names are found in
 whole texts.  Each is replaced by a made-up value of its type that depends only
 on the value and a secret key, so the same person keeps the same surrogate
-everywhere.  Digits stay digits in the same layout, capitals stay capitals, and
+everywhere, however a number is grouped or a title is written.  Digits stay digits in the same layout, capitals stay capitals, and
 names keep their title's gender and their script.
 
 Two values never share a surrogate, and no surrogate is a value that occurs in
@@ -31,12 +31,13 @@ _GIVEN_CYRILLIC = {
 _SYLLABLES = ("ba", "do", "fe", "gi", "ka", "lo", "me", "ni", "pa", "ro", "se", "ti", "va", "wo", "zu", "he")
 _SYLLABLES_CYRILLIC = ("ба", "до", "фе", "ги", "ка", "ло", "ме", "ни", "па", "ро", "се", "ти", "ва", "во", "зу", "хе")
 
+_COUNTRY = r"^\+([17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
 _NAME = r"\p{Lu}[\p{L}'-]+(?: \p{Lu}[\p{L}'-]+)?"
 PATTERNS = {
     "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
     "ip": r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?![\d.])",
-    "phone": r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{2,4})[ .-]\d{3,4}[ .-]\d{3,4}(?!\w)",
     "card": r"(?<!\w)\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?!\w)",
+    "phone": r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{2,4})[ .-]\d{3,4}[ .-]\d{3,4}(?!\w)",
     "name_f": rf"(?<!\p{{L}})(?:{'|'.join(_TITLES['f'])})\.? {_NAME}",
     "name_m": rf"(?<!\p{{L}})(?:{'|'.join(_TITLES['m'])})\.? {_NAME}",
 }
@@ -66,8 +67,18 @@ def _kind(value: Column) -> Column:
 
 
 def _same(value: Column) -> Column:
-    """What makes two written forms one value: letters in lower case; of numbers, their digits."""
-    return F.when(value.rlike(r"\p{L}"), F.lower(value)).otherwise(F.regexp_replace(value, r"[ ()-]", ""))
+    """What makes two written forms one value.
+
+    Of emails, the letters in lower case; of names also, without the title but
+    with its gender; of phone and card numbers, the digits and a leading plus.
+    """
+    sex = F.when(value.rlike(rf"^(?:{'|'.join(_TITLES['f'])})\.? "), "f ").otherwise("m ")
+    return (
+        F.when(value.contains("@"), F.lower(value))
+        .when(value.rlike(r"\p{L}"), F.concat(sex, F.lower(F.regexp_replace(value, "^[^ ]+ ", ""))))
+        .when(value.rlike(r"^[0-9]+(?:\.[0-9]+){3}$"), value)
+        .otherwise(F.regexp_replace(value, "[^+0-9]", ""))
+    )
 
 
 def _nibbles(*parts: Column) -> Column:
@@ -97,6 +108,17 @@ def _shaped(value: Column, noise: Column) -> Column:
     return F.array_join(F.transform(F.split(value, ""), other), "")
 
 
+def _renumbered(value: Column, noise: Column, kept: Column) -> Column:
+    """All digits but the first ``kept`` replaced, by their place among the digits, so alike in every layout."""
+
+    def other(part: Column, i: Column) -> Column:
+        n = 16 * F.get(noise, (2 * i) % 128) + F.get(noise, (2 * i + 1) % 128)
+        digit = F.substring(F.lit("0123456789"), n % 10 + 1, F.lit(1))
+        return F.when((i >= kept) & part.rlike("[0-9]$"), F.concat(F.substring(part, F.lit(1), F.length(part) - 1), digit)).otherwise(part)
+
+    return F.array_join(F.transform(F.split(value, "(?<=[0-9])"), other), "")
+
+
 def surrogate(value: Column, key: str, redraw: Column) -> Column:
     """A made-up value of the same type, from the value, the key and how often it was drawn again.
 
@@ -117,8 +139,7 @@ def _made_up(value: Column, kind: Column, noise: Column) -> Column:
     octet = lambda i: ((16 * at(i) + at(i + 1)) % 254 + 1).cast("string")
     ip = F.concat_ws(".", octet(0), octet(2), octet(4), octet(6))
 
-    prefix = F.regexp_extract(value, r"^\+\d{1,3}[ .-]?", 0)
-    phone = F.concat(prefix, _shaped(F.substring(value, F.length(prefix) + 1, F.length(value)), noise))
+    country = F.regexp_extract(F.regexp_replace(value, "[^+0-9]", ""), _COUNTRY, 1)
 
     def name(sex: str) -> Column:
         title = F.regexp_extract(value, r"^[^ ]+ ", 0)
@@ -132,8 +153,8 @@ def _made_up(value: Column, kind: Column, noise: Column) -> Column:
     return (
         F.when(kind == "email", email)
         .when(kind == "ip", ip)
-        .when(kind == "phone", phone)
-        .when(kind == "card", _shaped(value, noise))
+        .when(kind == "phone", _renumbered(value, noise, F.length(country)))
+        .when(kind == "card", _renumbered(value, noise, F.lit(0)))
         .when(kind == "name_f", name("f"))
         .otherwise(name("m"))
     )

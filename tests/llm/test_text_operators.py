@@ -191,6 +191,31 @@ def test_surrogates_keep_identity_and_layout(spark):
     assert [rows[i].text for i in (3, 4, 5)] == ["clean", "", None] and [rows[i].n_replaced for i in range(6)] == [2, 2, 2, 0, 0, 0]
 
 
+@pytest.mark.parametrize(
+    "forms",
+    [
+        ["(555) 123-4567", "555-123-4567", "555.123.4567", "555 123 4567"],
+        ["+1 (555) 123-4567", "+1-555-123-4567", "+1555 123 4567"],
+        ["4111 1111 1111 1111", "4111111111111111", "4111-1111-1111-1111"],
+        ["Mr. Smith", "Mr Smith", "Mister Smith"],
+        ["Frau Eva Smith", "Mrs. Eva Smith"],
+    ],
+)
+def test_every_written_form_of_a_value_gets_one_surrogate(spark, forms):
+    rows = sorted(replace_personal_data(table(spark, forms), "key").collect())
+    bare = lambda t: re.sub(r"^\S+ ", "", t) if t[0].isalpha() else re.sub(r"[^+\d]", "", t)
+    assert len({bare(r.text) for r in rows}) == 1 and bare(rows[0].text) != bare(forms[0])
+    layout = lambda t: t.split()[0] if t[0].isalpha() else re.sub(r"\d", "0", t)
+    assert [layout(r.text) for r in rows] == [layout(f) for f in forms]
+
+
+def test_surrogates_of_all_layouts_are_distinct(spark):
+    numbers = [f"{i:03d}{d}555{d}{i % 7:03d}" for i in range(10, 99) for d in "-. "]
+    made = [r.text for r in sorted(replace_personal_data(table(spark, numbers), "key").collect())]
+    digits = lambda values: [re.sub(r"\D", "", v) for v in values]
+    assert len(set(digits(made))) == 89 and not set(digits(made)) & set(digits(numbers))
+
+
 def test_vectors_found_reach_recall(spark):
     rng = np.random.default_rng(3)
     vectors = rng.normal(size=(3000, 16)).round(3)
