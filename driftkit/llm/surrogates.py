@@ -33,11 +33,13 @@ _SYLLABLES_CYRILLIC = ("ба", "до", "фе", "ги", "ка", "ло", "ме", "
 
 _COUNTRY = r"^\+([17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
 _NAME = r"\p{Lu}[\p{L}'-]+(?: \p{Lu}[\p{L}'-]+)?"
+_GAP = r"(?:[ ./-]|\)[ .-]?|[ .-]?\()?"
 PATTERNS = {
     "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
-    "ip": r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?![\d.])",
+    "ip": r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?!\.?\d)",
     "card": r"(?<!\w)\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?!\w)",
-    "phone": r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{2,4})[ .-]\d{3,4}[ .-]\d{3,4}(?!\w)",
+    "phone": rf"(?<![\w+])\+(?:1(?:{_GAP}\d){{10}}|\d(?:{_GAP}\d){{6,14}})(?!\w)|"
+    r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{2,4})[ .-]\d{3,4}[ .-]\d{3,4}(?!\w)",
     "name_f": rf"(?<!\p{{L}})(?:{'|'.join(_TITLES['f'])})\.? {_NAME}",
     "name_m": rf"(?<!\p{{L}})(?:{'|'.join(_TITLES['m'])})\.? {_NAME}",
 }

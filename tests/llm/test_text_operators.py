@@ -209,6 +209,21 @@ def test_every_written_form_of_a_value_gets_one_surrogate(spark, forms):
     assert [layout(r.text) for r in rows] == [layout(f) for f in forms]
 
 
+def test_common_forms_of_numbers_and_addresses_are_replaced(spark):
+    forms = [
+        "10.0.0.12", "+14155550123", "+49 151 12345678", "+33 6 12 34 56 78", "+44 (0)20 7946 0958", "+4930123456", "+1 (415) 555-0123",
+        "+49 30 123 456 78", "+352 27 12 34", "4111 1111 1111 1111",
+    ]
+    texts = [f"{before}{form}{after}" for form in forms for before, after in (("from ", "."), ("", ", or"), ("(", ")"))]
+    rows = sorted(replace_personal_data(table(spark, [*texts, "version 1.2.3.4.5 of 2024"]), "key").collect())
+    for text, row in zip(texts, rows):
+        assert row.n_replaced == 1 and row.text != text
+        if "10.0" not in text:
+            assert re.sub(r"\d", "0", row.text) == re.sub(r"\d", "0", text)
+            assert row.text.split()[-1] != text.split()[-1] or text.endswith(" or")
+    assert (rows[-1].text, rows[-1].n_replaced) == ("version 1.2.3.4.5 of 2024", 0)
+
+
 def test_surrogates_of_all_layouts_are_distinct(spark):
     numbers = [f"{i:03d}{d}555{d}{i % 7:03d}" for i in range(10, 99) for d in "-. "]
     made = [r.text for r in sorted(replace_personal_data(table(spark, numbers), "key").collect())]
