@@ -55,11 +55,15 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataF
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One and a half times all words, each source in proportion to its size, so that none loses a document."""
+    """Every document once, and half as many words again, shared equally among the sources.
+
+    No source is repeated more than once, so small ones gain most.
+    """
     sized = docs.withColumn("size", word_count(F.col("text")))
-    sizes = sized.groupBy("source").agg(F.sum("size").alias("weight"))
-    taken = plan_mix(sized, sizes, repeats=1.5, max_repeats=2.0).take(sized)
-    return repeat_texts(taken).withColumn("n_chars", F.length("text").cast("long")).select(*COLUMNS)
+    weights = docs.select("source").distinct().withColumn("weight", F.lit(1.0))
+    again = repeat_texts(plan_mix(sized, weights, repeats=0.5, max_repeats=1.0).take(sized))
+    again = again.withColumn("n_chars", F.length("text").cast("long"))
+    return docs.select(*COLUMNS).unionByName(again.select(*COLUMNS))
 
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
