@@ -12,9 +12,11 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from driftkit.llm.chat_format import conversation_digests, format_conversations
 from driftkit.llm.fingerprints import fingerprint_documents
 from driftkit.llm.language_id import fit_languages
 from driftkit.llm.near_duplicates import near_duplicates
+from driftkit.llm.periodic_runs import document_runs
 from driftkit.llm.piece_encoding import encode_documents
 from driftkit.llm.secret_scan import KINDS, secret_spans
 from driftkit.llm.source_mix import plan_mix, word_count
@@ -22,6 +24,7 @@ from driftkit.llm.surrogates import replace_personal_data
 from driftkit.llm.toxicity import fit_toxicity
 from driftkit.llm.url_filters import judge_urls
 from driftkit.llm.vector_search import nearest_vectors
+from driftkit.llm.whitening import fit_whitening
 
 URL_RULES = [
     ("org", "/", "allow"),
@@ -47,6 +50,12 @@ def read_piece_model(path: str | None = None) -> bytes:
         return file.read()
 
 
+def read_chat_tokens(path: str | None = None) -> bytes:
+    """Content of a file of byte-pair tokens; by default the one for many languages in the folder that TOKENIZER_DIR names."""
+    with open(path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"), "rb") as file:
+        return file.read()
+
+
 def documents_without_personal_data(spark: SparkSession, tables_dir: str, key: str = "surrogates-1") -> DataFrame:
     """doc_id and text of every document with personal data replaced, and the number of replacements."""
     return replace_personal_data(_table(spark, tables_dir, "documents").select("doc_id", "text"), key)
@@ -118,3 +127,62 @@ def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     of_kind = lambda kind: F.size(F.filter(plain, lambda f: f["kind"] == kind)).cast("long")
     counts = [of_kind(kind).alias(f"n_{kind}") for kind in KINDS]
     return found.select("doc_id", *counts, F.sha2(listed(plain), 256).alias("base_sha256"), listed(F.col("finds")).alias("spans"))
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every vector on the eight axes of greatest variance."""
+    return whiten(_table(spark, tables_dir, "embeddings"), components=8)
+
+
+def whiten(vectors: DataFrame, components: int = 8) -> DataFrame:
+    """One row per vector and axis of greatest variance, each axis scaled to variance one.
+
+    ``explained`` is an axis's share of all variance.  ``identity_error`` is how
+    far the covariance of the returned values is from the identity.
+    """
+    model = fit_whitening(vectors, components=components)
+    if model is None:
+        return vectors.sparkSession.createDataFrame(
+            [],
+            "vec_id long, component int, n long, deviation long, whitened double, explained double, identity_error double",
+        )
+    explained = F.array(*(F.lit(float(v / model.total) if model.total else None).cast("double") for v in model.variances))
+    rows = model.apply(vectors).select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened"))
+    return rows.select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(model.n).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.get(explained, F.col("place")).alias("explained"),
+        F.lit(model.identity_error(vectors)).cast("double").alias("identity_error"),
+    )
+
+
+def repeating_stretches(documents: DataFrame) -> DataFrame:
+    """How often each document repeats itself, its longest repeating stretch, and digests of all of them and of the text without repeats.
+
+    Of equally long stretches the first counts, of two that start together the
+    one with the smaller period.
+    """
+    found = document_runs(documents).withColumn(
+        "longest",
+        F.array_max(F.transform("runs", lambda r: F.struct(r["length"].alias("length"), (-r["start"]).alias("before"), (-r["period"]).alias("faster")))),
+    )
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return found.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        (-F.col("longest.before")).alias("start"),
+        "longest.length",
+        (-F.col("longest.faster")).alias("period"),
+        F.expr("1000 * longest.length div -longest.faster").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+def chat_examples(conversations: DataFrame, token_file: str | None = None) -> DataFrame:
+    """Every conversation formatted for training, as its token ids say when read back."""
+    ranks = read_chat_tokens(token_file)
+    return conversation_digests(format_conversations(conversations, ranks), ranks)
