@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 
 from driftkit.llm.components import connected_components
 from driftkit.llm.shingles import set_id, shingle_sets
+from driftkit.llm.workers import returns_memory
 
 SHINGLES_PER_PART = 1_000_000
 SHINGLES_AT_ONCE = 1_000_000
@@ -46,6 +47,7 @@ def _runs(keys: np.ndarray):
     return starts, lambda x: pa.array([x[a:b].tobytes() for a, b in zip(starts, ends, strict=True)], pa.binary())
 
 
+@returns_memory
 def _described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """doc_id, number of shingles and set of each text."""
     for batch in batches:
@@ -68,6 +70,7 @@ def _dealt(parts: int):
         starts, cut = _runs(part)
         return pa.RecordBatch.from_arrays([pa.array(part[starts]), cut(hashes), cut(owners)], ["part", "shingles", "sets"])
 
+    @returns_memory
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: dict[int, np.ndarray] = {}
         size = 0

@@ -18,13 +18,14 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
 
+from driftkit.llm.workers import returns_memory
+
 MARK = "▁"
 TEXTS_AT_ONCE = 256
 CHARS_AT_ONCE = 2_000_000
@@ -168,11 +169,6 @@ class Encoder:
         return self.flat[source], ends[np.cumsum([0, *map(len, cut)])]
 
 
-@lru_cache(maxsize=2)
-def _encoder(model: bytes, words_kept: int) -> Encoder:
-    return Encoder(model, words_kept)
-
-
 def _groups(texts: pa.Array) -> Iterator[tuple[int, list[str | None]]]:
     """Slices of a few texts, or of one long text, with their offset."""
     group: list[str | None] = []
@@ -197,8 +193,9 @@ def encode_documents(documents: DataFrame, model: bytes, words_kept: int = WORDS
     that a task remembers: fewer take less memory and more time, for the same ids.
     """
 
+    @returns_memory
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(model, words_kept)
+        encoder = Encoder(model, words_kept)
         for batch in batches:
             for start, texts in _groups(batch["text"]):
                 ids, ends = encoder.encode([t or "" for t in texts])
@@ -212,7 +209,6 @@ def encode_documents(documents: DataFrame, model: bytes, words_kept: int = WORDS
                     [batch["doc_id"].slice(start, len(texts)), pa.array(np.diff(ends), pa.int64()), tokens, pa.array(back)],
                     ["doc_id", "n_tokens", "token_ids", "round_trip"],
                 )
-        encoder.forget()  # the worker process goes on to other tasks
 
     return documents.select("doc_id", "text").mapInArrow(
         encode, "doc_id long, n_tokens long, token_ids array<int>, round_trip boolean"

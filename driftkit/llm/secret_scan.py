@@ -31,6 +31,8 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from driftkit.llm.workers import returns_memory
+
 KINDS = ("assign", "access", "hex")
 FINDS = "array<struct<kind string, start long, end long, depth int>>"
 PIECE_BYTES = 4 << 20
@@ -243,7 +245,9 @@ def without_secrets(text: Column) -> Column:
     """The text with its secrets masked; null stays null."""
 
     @F.pandas_udf("string")
-    def masked(texts: pd.Series) -> pd.Series:
-        return pd.Series([mask(t) for t in texts], dtype=object)
+    @returns_memory
+    def masked(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for texts in batches:
+            yield pd.Series([mask(t) for t in texts], dtype=object)
 
     return masked.asNondeterministic()(text)

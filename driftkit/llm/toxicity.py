@@ -14,6 +14,7 @@ known feature.
 from __future__ import annotations
 
 import zlib
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from driftkit.llm.classifiers import fit_logistic, ngram_counts, sigmoid, sum_by_text, training_sample
+from driftkit.llm.workers import returns_memory
 
 ORDERS = (3, 4, 5, 6)
 BITS = 20
@@ -50,8 +52,10 @@ class ToxicityModel:
         model = self
 
         @F.pandas_udf(T.DoubleType())
-        def toxicity(texts: pd.Series) -> pd.Series:
-            return pd.Series(model.scores(texts.tolist()))
+        @returns_memory
+        def toxicity(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+            for texts in batches:
+                yield pd.Series(model.scores(texts.tolist()))
 
         return toxicity.asNondeterministic()(text)
 
