@@ -10,18 +10,21 @@ Outcomes follow what a version query of the operating system reports:
 
 * bytes that are not a PE file, or a PE file without a version resource, have
   no version data (every field ``None``) and are read successfully;
-* a version resource that is cut short or inconsistent raises
-  ``MalformedVersion``.
+* a version resource that is cut short, or has a part longer than the one that
+  holds it, raises ``MalformedVersion``.
+
+A resource may hold a table of texts for each of several languages; its
+``VarFileInfo`` block lists them in order of preference.
 """
 
 from __future__ import annotations
 
 import struct
+from collections.abc import Iterator
 
 RT_VERSION = 16
 RESOURCE_DIRECTORY = 2
 VERSION_KEYS = ("FileVersion", "ProductVersion", "FileDescription", "ProductName")
-FIXED_INFO_SIGNATURE = 0xFEEF04BD
 
 
 class MalformedVersion(ValueError):
@@ -45,14 +48,11 @@ def _align4(n: int) -> int:
 
 
 def _utf16z(data: bytes, at: int, end: int) -> tuple[str, int]:
-    """A NUL-terminated UTF-16LE string starting at ``at``; returns it and the offset after the NUL."""
-    pos = at
-    while True:
-        if pos + 2 > end:
-            raise MalformedVersion("unterminated string")
-        if data[pos] == 0 and data[pos + 1] == 0:
-            return data[at:pos].decode("utf-16-le", errors="replace"), pos + 2
-        pos += 2
+    """The UTF-16LE text from ``at`` up to a NUL or ``end``, and the offset after it."""
+    stop = at
+    while stop + 2 <= end and data[stop : stop + 2] != b"\0\0":
+        stop += 2
+    return data[at:stop].decode("utf-16-le", errors="replace"), min(stop + 2, end)
 
 
 def _sections(data: bytes, pe: int) -> tuple[list[tuple[int, int, int, int]], int, int]:
@@ -125,65 +125,47 @@ def _version_block(data: bytes) -> tuple[int, int] | None:
     return None
 
 
-def _strings(data: bytes, start: int, end: int) -> dict[str, str]:
-    """Strings of the first table of a StringFileInfo block spanning [start, end)."""
-    found: dict[str, str] = {}
-    length = _u16(data, start)
-    key, pos = _utf16z(data, start + 6, end)
-    if key != "StringFileInfo" or start + length > end:
-        return found
-    table = _align4(pos)
-    table_end = table + _u16(data, table)
-    if table_end > start + length or table_end <= table:
-        raise MalformedVersion("string table overruns its block")
-    _, pos = _utf16z(data, table + 6, table_end)
-    pos = _align4(pos)
-    while pos + 6 <= table_end:
-        s_len, v_len = _u16(data, pos), _u16(data, pos + 2)
-        if s_len == 0:
-            break
-        s_end = pos + s_len
-        if s_end > table_end:
-            raise MalformedVersion("string entry overruns its table")
-        name, value_at = _utf16z(data, pos + 6, s_end)
-        value_at = _align4(value_at)
-        value = ""
-        if v_len:
-            value, _ = _utf16z(data, value_at, s_end) if value_at < s_end else ("", 0)
-        found[name] = value
-        pos = _align4(s_end)
-    return found
+def _blocks(data: bytes, start: int, end: int) -> Iterator[tuple[str, int, int, int]]:
+    """(key, start of its value, stated value length, end) of each block in [start, end)."""
+    while start + 6 <= end:
+        length = _u16(data, start)
+        if length == 0:
+            return
+        if start + length > end:
+            raise MalformedVersion("a block overruns the one that holds it")
+        key, value_at = _utf16z(data, start + 6, start + length)
+        yield key, _align4(value_at), _u16(data, start + 2), start + length
+        start = _align4(start + length)
+
+
+def _version_strings(data: bytes) -> dict[str, str]:
+    """The named texts of a version block, in the language listed first under Translation.
+
+    Without such a list, or a table in that language, the first table counts.
+    """
+    tables: dict[str, dict[str, str]] = {}
+    language = None
+    for _, at, value_length, end in _blocks(data, 0, len(data)):
+        if at + value_length > end:
+            raise MalformedVersion("the fixed file information overruns its block")
+        for kind, at, _, end in _blocks(data, _align4(at + value_length), end):
+            for name, at, value_length, end in _blocks(data, at, end):
+                if kind == "StringFileInfo":
+                    table = tables.setdefault(name.upper(), {})
+                    for key, at, value_length, end in _blocks(data, at, end):
+                        table.setdefault(key, _utf16z(data, at, end)[0] if value_length else "")
+                elif kind == "VarFileInfo" and name == "Translation" and value_length >= 4 and at + 4 <= end:
+                    language = language or f"{_u16(data, at):04X}{_u16(data, at + 2):04X}"
+    return tables.get(language, next(iter(tables.values()), {}))
 
 
 def read_version_strings(data: bytes | None) -> dict[str, str | None]:
     """The four version strings of a library; values are None where absent."""
-    result: dict[str, str | None] = dict.fromkeys(VERSION_KEYS)
-    if not data:
-        return result
-    block = _version_block(data)
+    block = _version_block(data) if data else None
     if block is None:
-        return result
+        return dict.fromkeys(VERSION_KEYS)
     at, size = block
-    if at + size > len(data) or size < 6:
-        raise MalformedVersion("version block extends past the end of the file")
-    end = at + _u16(data, at)
-    if end > at + size or end <= at:
-        raise MalformedVersion("version block length is inconsistent")
-    value_len = _u16(data, at + 2)
-    key, pos = _utf16z(data, at + 6, end)
-    if key != "VS_VERSION_INFO":
-        raise MalformedVersion(f"unexpected version block key {key!r}")
-    pos = _align4(pos)
-    if value_len:
-        if _u32(data, pos) != FIXED_INFO_SIGNATURE:
-            raise MalformedVersion("fixed file info signature missing")
-        pos = _align4(pos + value_len)
-    while pos + 6 <= end:
-        child_len = _u16(data, pos)
-        if child_len == 0 or pos + child_len > end:
-            raise MalformedVersion("child block overruns the version block")
-        for k, v in _strings(data, pos, pos + child_len).items():
-            if k in result and result[k] is None:
-                result[k] = v
-        pos = _align4(pos + child_len)
-    return result
+    if at + size > len(data):
+        raise MalformedVersion("the file ends before its version resource does")
+    strings = _version_strings(data[at : at + size])
+    return {key: strings.get(key) for key in VERSION_KEYS}

@@ -5,7 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from driftkit.operators import capacity as cap
-from driftkit.sources.tables import TABLE_NAMES, read_table
+from driftkit.sources.tables import read_table
+
+PROFILED_TABLES = (
+    "sql_dictionary", "model_element", "model_element_data", "system_sequences", "table_catalog", "global_config",
+    "label_lines", "hosts", "server_instances", "file_listing", "version_reports",
+)
 
 
 def _catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -31,8 +36,8 @@ def eligible_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def profile_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Row count and widest row of each of the installation's tables."""
-    return cap.profile_tables({name: read_table(spark, tables_dir, name) for name in TABLE_NAMES})
+    """Row count and widest row of each of the installation's tables; collected files aren't among them."""
+    return cap.profile_tables({name: read_table(spark, tables_dir, name) for name in PROFILED_TABLES})
 
 
 def cache_capacity(spark: SparkSession, tables_dir: str) -> DataFrame:
