@@ -6,7 +6,7 @@ case and trailing spaces, but not leading spaces or accents.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -16,6 +16,11 @@ def name_key(col: str | Column) -> Column:
     return F.upper(F.rtrim(c))
 
 
+def collated(df: DataFrame, collation: str, *columns: str) -> DataFrame:
+    """The table with text columns that compare, join and group by a collation's rules."""
+    return df.withColumns({c: F.collate(F.col(c), collation) for c in columns})
+
+
 def whole_number(col: str | Column) -> Column:
     """Whole-number reading of a text setting, 0 when it is not one.
 

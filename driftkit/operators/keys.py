@@ -18,7 +18,7 @@ not ranked by one task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from driftkit.functions.names import name_key
@@ -274,10 +274,12 @@ def blocked_field_moves(dictionary: DataFrame, mapping: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- step 5
 
 
-def field_id_conflicts(dictionary: DataFrame, model_element: DataFrame) -> DataFrame:
+def field_id_conflicts(dictionary: DataFrame, model_element: DataFrame, *, split_groups: bool = True) -> DataFrame:
     """Fields holding a model field's ID under another name, ranked per table.
 
     ``rn`` numbers the conflicts of each table by ``rec_id``, then model name.
+    Ranking a table's conflicts in several tasks reads ``dictionary`` several
+    times; ``split_groups=False`` reads it once and lets one task sort them.
     """
     reps = representative_fields(dictionary).select(
         "rec_id", "table_id", "field_id", "name", name_key("name").alias("_key")
@@ -293,7 +295,10 @@ def field_id_conflicts(dictionary: DataFrame, model_element: DataFrame) -> DataF
     named = pairs.join(_parent_names(model_element), "parent_handle", "left").select(
         "table_name", "table_id", "field_id", "rec_id", "name", "model_name"
     )
-    return row_numbers(named, ["table_id"], "rec_id", tiebreak=["model_name"])
+    if split_groups:
+        return row_numbers(named, ["table_id"], "rec_id", tiebreak=["model_name"])
+    order = Window.partitionBy("table_id").orderBy("rec_id", "model_name")
+    return named.withColumn("rn", F.row_number().over(order).cast("bigint"))
 
 
 def allocate_field_ids(conflicts: DataFrame, dictionary: DataFrame, scope: str = "global") -> DataFrame:

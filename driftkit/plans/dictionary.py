@@ -128,21 +128,22 @@ def reconcile_dictionary_ids(spark: SparkSession, tables_dir: str, out_dir: str
     return spark.read.parquet(store.current_path(spark, published, "sql_dictionary"))
 
 
-def _dry_run(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, repair.Repair]:
+def _dry_run(spark: SparkSession, tables_dir: str, cut_lineage: bool = True) -> tuple[DataFrame, repair.Repair]:
     """The dictionary as read and the repair's result, computed without publishing anything."""
     dictionary = read_table(spark, tables_dir, "sql_dictionary", DICTIONARY_COLUMNS)
     result = repair.reconcile(
-        dictionary, _sequences(spark, tables_dir), _model(spark, tables_dir), _model_data(spark, tables_dir)
+        dictionary,
+        _sequences(spark, tables_dir),
+        _model(spark, tables_dir),
+        _model_data(spark, tables_dir),
+        cut_lineage=cut_lineage,
     )
     return dictionary, result
 
 
 def preview_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Dry run of the repair: records it would delete or re-key.  Publishes nothing.
-
-    Intermediate steps are checkpointed to the session's checkpoint folder.
-    """
-    dictionary, result = _dry_run(spark, tables_dir)
+    """Dry run of the repair: records it would delete or re-key.  Writes nothing, not even a checkpoint."""
+    dictionary, result = _dry_run(spark, tables_dir, cut_lineage=False)
     return repair.preview_changes(dictionary, result.dictionary)
 
 

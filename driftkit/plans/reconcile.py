@@ -21,11 +21,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from driftkit.functions.names import collated
 from driftkit.operators import keys
-from driftkit.sources import store
+from driftkit.sources import live_tables, store
 
 
 @dataclass
@@ -52,22 +53,31 @@ def reconcile(
     *,
     protect_survivor: bool = False,
     scope: str = "global",
+    collation: str | None = None,
     cut_lineage: bool = True,
 ) -> Repair:
     """Repair table and field IDs so they match the model; inputs are not changed.
 
-    ``cut_lineage=False`` keeps one lazy plan, which grows with every step
-    (hundreds of exchanges) and is slow to plan even on a few rows; it writes
-    nothing, for sessions without a checkpoint folder.
+    ``collation`` names the rules by which the database compares names, such
+    as ``UNICODE_CI_RTRIM``: upper and lower case are the same, accents differ
+    and trailing blanks don't count.  By default upper-cased names without
+    trailing blanks must be equal.
+
+    ``cut_lineage=False`` keeps one lazy plan that writes nothing, for dry runs.
     """
+    if collation:
+        dictionary = collated(dictionary, collation, "name", "sql_name")
+        model_element = collated(model_element, collation, "name")
     d0 = keys.distinct_records(dictionary)
     d1 = _cut(keys.drop_duplicate_tables(d0, protect_survivor=protect_survivor), cut_lineage)
     mapping = keys.table_id_mismatches(d1, model_element, model_element_data)
     new_sequences = keys.remap_sequences(sequences, mapping)
     d2 = _cut(keys.remap_table_ids(d1, mapping), cut_lineage)
     d3 = _cut(keys.remap_field_ids(d2, keys.field_id_mismatches(d2, model_element)), cut_lineage)
-    conflicts = keys.field_id_conflicts(d3, model_element)
+    conflicts = keys.field_id_conflicts(d3, model_element, split_groups=cut_lineage)
     d4 = keys.relocate_fields(d3, keys.allocate_field_ids(conflicts, d3, scope=scope))
+    if collation:
+        d4, mapping = collated(d4, "UTF8_BINARY", "name", "sql_name"), collated(mapping, "UTF8_BINARY", "name", "sql_name")
     return Repair(d4, new_sequences, mapping)
 
 
@@ -94,6 +104,52 @@ def preview_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     )
 
 
+def changes_by_table(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Per table ID before the repair, how many records it deleted, re-keyed and left as they were."""
+    records = keys.distinct_records(before).groupBy("table_id").agg(F.countDistinct("rec_id").alias("n_records"))
+    changes = preview_changes(before, after).groupBy(F.col("old_table_id").alias("table_id")).agg(
+        F.countDistinct(F.when(F.col("action") == "delete", F.col("rec_id"))).alias("n_deleted"),
+        F.countDistinct(F.when(F.col("action") == "update", F.col("rec_id"))).alias("n_rekeyed"),
+    )
+    none = F.lit(0).cast("long")
+    deleted, rekeyed = F.coalesce("n_deleted", none), F.coalesce("n_rekeyed", none)
+    return records.join(changes, "table_id", "left").select(
+        "table_id",
+        "n_records",
+        deleted.alias("n_deleted"),
+        rekeyed.alias("n_rekeyed"),
+        (F.col("n_records") - deleted - rekeyed).alias("n_unchanged"),
+    )
+
+
+def repair_live_tables(
+    spark: SparkSession,
+    database: str,
+    model_element: DataFrame,
+    model_element_data: DataFrame,
+    backup: str,
+    *,
+    collation: str | None = None,
+) -> DataFrame:
+    """Repair ``sql_dictionary`` and ``system_sequences`` of ``database`` under their own names; return what changed.
+
+    Both tables are backed up to the folder ``backup`` first.  Then both names
+    show the repaired rows or, if the job stops early, both still the old ones.
+    The result has one row per table ID (see ``changes_by_table``).  For
+    ``collation`` see ``reconcile``.
+    """
+    version = live_tables.current_version(spark, database)
+    dictionary, sequences = (
+        live_tables.read_version(spark, database, name, version) for name in ("sql_dictionary", "system_sequences")
+    )
+    snapshot_tables(dictionary, sequences, backup)
+    result = reconcile(dictionary, sequences, model_element, model_element_data, collation=collation)
+    repaired = live_tables.replace_live_tables(
+        spark, database, {"sql_dictionary": result.dictionary, "system_sequences": result.sequences}
+    )
+    return changes_by_table(dictionary, live_tables.read_version(spark, database, "sql_dictionary", repaired))
+
+
 def snapshot_tables(dictionary: DataFrame, sequences: DataFrame, target: str, force: bool = True) -> str:
     """Back up the dictionary and sequences as they are, repeats included.
 
