@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from driftkit.functions.names import name_key
 from driftkit.operators.ordering import row_numbers
+from driftkit.operators.renames import closest_names
 from driftkit.sources.tables import DICTIONARY_COLUMNS
 
 TABLE_ELEMENT = 44
@@ -184,14 +185,17 @@ def remap_table_ids(dictionary: DataFrame, mapping: DataFrame) -> DataFrame:
     unmapped, so an ID parked as negative comes back positive.  Nothing checks
     whether an unmoved table already holds a target ID.
     """
-    m = reduce_mapping(mapping, ["old_id"]).withColumnRenamed("old_id", "table_id")
-    return dictionary.join(m, "table_id", "left").select(
-        "rec_id",
-        F.abs(F.coalesce(F.col("new_id"), F.col("table_id"))).alias("table_id"),
-        "field_id", "array_idx", "name", "sql_name",
+    return table_targets(dictionary, mapping).select(
+        "rec_id", F.col("new_id").alias("table_id"), "field_id", "array_idx", "name", "sql_name"
     )
 
 
+def table_targets(tables: DataFrame, mapping: DataFrame) -> DataFrame:
+    """Rows with a ``table_id`` and ``new_id``, the table ID that ``remap_table_ids`` gives them."""
+    m = reduce_mapping(mapping, ["old_id"]).withColumnRenamed("old_id", "table_id")
+    return tables.join(m, "table_id", "left").withColumn("new_id", F.abs(F.coalesce(F.col("new_id"), F.col("table_id"))))
+
+
 # ---------------------------------------------------------------- step 4
 
 
@@ -301,6 +305,34 @@ def field_id_conflicts(dictionary: DataFrame, model_element: DataFrame, *, split
     return named.withColumn("rn", F.row_number().over(order).cast("bigint"))
 
 
+def likely_renames(dictionary: DataFrame, model_element: DataFrame) -> DataFrame:
+    """For each field that ``field_id_conflicts`` finds, the closest name among its table's missing model fields.
+
+    A small ``distance`` speaks for a renamed field, a large one for a foreign
+    field that happens to hold the ID.  Ties go to the smallest name, then the
+    smallest ID; without a missing field all three values are NULL.
+    """
+    conflicts = field_id_conflicts(dictionary, model_element, split_groups=False)
+    fields = conflicts.select("rec_id", "table_id", "field_id", "name").distinct().withColumns(
+        {"group": F.col("table_id"), "key": name_key("name")}
+    )
+    held = dictionary.where(F.col("field_id") != 0).select(F.col("table_id").alias("group"), name_key("name").alias("other")).distinct()
+    missing = (
+        model_fields(model_element)
+        .groupBy(F.col("parent_id").alias("group"), name_key("name").alias("other"))
+        .agg(F.min(F.struct("name", "model_id")).alias("field"))
+        .join(held, ["group", "other"], "left_anti")
+        .select("group", "field", "other")
+    )
+    closest = closest_names(fields.select("group", "key").distinct(), missing)
+    return fields.join(closest, ["group", "key"]).select(
+        "rec_id", "table_id", "field_id", "name",
+        F.col("found.field.name").alias("candidate"),
+        F.col("found.field.model_id").alias("candidate_id"),
+        F.col("found.distance").alias("distance"),
+    )
+
+
 def allocate_field_ids(conflicts: DataFrame, dictionary: DataFrame, scope: str = "global") -> DataFrame:
     """Give each conflict ``new_id = max(field_id) + 1 + rn``.
 

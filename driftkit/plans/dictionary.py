@@ -8,8 +8,10 @@ argument and default to a new folder below the session's work folder.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from driftkit.operators import keys, validation
+from driftkit.operators.moves import order_moves
 from driftkit.plans import reconcile as repair
 from driftkit.sources import store
 from driftkit.sources.tables import DICTIONARY_COLUMNS, read_table
@@ -74,6 +76,15 @@ def remap_table_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     return keys.remap_table_ids(d1, mapping)
 
 
+def order_table_moves(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """In which order tables can move to the model's IDs one by one, and which moves are cyclic or blocked."""
+    d1 = _after_step1(spark, tables_dir)
+    mapping = keys.table_id_mismatches(d1, _model(spark, tables_dir), _model_data(spark, tables_dir))
+    targets = keys.table_targets(d1.select("table_id").distinct(), mapping)
+    moves = targets.where("table_id <> new_id").select(F.col("table_id").alias("old_id"), "new_id")
+    return order_moves(moves, targets.where("table_id = new_id").select(F.col("table_id").alias("id")))
+
+
 def field_id_mismatches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fields whose ID disagrees with the same-named model field of their table."""
     return keys.field_id_mismatches(_dictionary(spark, tables_dir), _model(spark, tables_dir))
@@ -175,6 +186,12 @@ def verify_repaired_dictionary(spark: SparkSession, tables_dir: str) -> DataFram
     return validation.agreement_with_model(result.dictionary, _model(spark, tables_dir))
 
 
+def likely_field_renames(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each field the repair moves aside, the missing model field closest in name.  Publishes nothing."""
+    _, result = _dry_run(spark, tables_dir)
+    return keys.likely_renames(result.before_relocation, _model(spark, tables_dir))
+
+
 def snapshot_tables(
     spark: SparkSession, tables_dir: str, target: str | None = None, force: bool = True
 ) -> DataFrame:

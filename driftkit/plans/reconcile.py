@@ -31,11 +31,15 @@ from driftkit.sources import live_tables, store
 
 @dataclass
 class Repair:
-    """Output of ``reconcile``: the repaired dictionary and sequences, and the table mapping used."""
+    """Output of ``reconcile``: the repaired dictionary and sequences, and the table mapping used.
+
+    ``before_relocation`` is the dictionary before its last step.
+    """
 
     dictionary: DataFrame
     sequences: DataFrame
     table_mapping: DataFrame
+    before_relocation: DataFrame
 
 
 def _cut(df: DataFrame, enabled: bool) -> DataFrame:
@@ -77,8 +81,8 @@ def reconcile(
     conflicts = keys.field_id_conflicts(d3, model_element, split_groups=cut_lineage)
     d4 = keys.relocate_fields(d3, keys.allocate_field_ids(conflicts, d3, scope=scope))
     if collation:
-        d4, mapping = collated(d4, "UTF8_BINARY", "name", "sql_name"), collated(mapping, "UTF8_BINARY", "name", "sql_name")
-    return Repair(d4, new_sequences, mapping)
+        d3, d4, mapping = (collated(df, "UTF8_BINARY", "name", "sql_name") for df in (d3, d4, mapping))
+    return Repair(d4, new_sequences, mapping, d3)
 
 
 def preview_changes(before: DataFrame, after: DataFrame) -> DataFrame:
