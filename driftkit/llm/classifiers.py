@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 PIECE_CHARS = 1 << 18
+PARTS_PER_LABEL = 32
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -98,13 +99,13 @@ def training_sample(rows: DataFrame, key: str, label: str, rows_per_label: int,
     Rows without a key or label are left out, and so is the text: the sample
     is small enough to send to every task, which then reads only its texts.
     """
-    order = Window.partitionBy(label).orderBy(F.xxhash64(F.col(key), F.lit(seed)), key)
+    drawn = rows.select(key, label).dropna().withColumn("_draw", F.xxhash64(F.col(key), F.lit(seed)))
+    # a label's first rows are among the first of each of its parts, so no task ranks a whole label
+    for groups in ((label, F.pmod("_draw", F.lit(PARTS_PER_LABEL))), (label,)):
+        order = Window.partitionBy(*groups).orderBy("_draw", key)
+        drawn = drawn.withColumn("_rank", F.row_number().over(order)).filter(F.col("_rank") <= rows_per_label)
     return (
-        rows.select(key, label)
-        .dropna()
-        .withColumn("_rank", F.row_number().over(order))
-        .filter(F.col("_rank") <= rows_per_label)
-        .select(key, label)
+        drawn.select(key, label)
         .dropDuplicates([key])
     )
 

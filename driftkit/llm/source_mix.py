@@ -31,7 +31,7 @@ def word_count(text: Column) -> Column:
 def share_out(sources: DataFrame, total: float, max_repeats: float) -> DataFrame:
     """``sources`` (size, weight) with column target: weighted shares of ``total``, at most ``max_repeats`` sizes each.
 
-    If all sources together cannot give the total, each gives its most.  The
+    If all sources together cannot give the total, each gives its most; one without weight never gives anything.  The
     loop keeps only sums on the driver and ends when no further source is held.
     """
     limit = max_repeats * F.col("size")
@@ -45,7 +45,7 @@ def share_out(sources: DataFrame, total: float, max_repeats: float) -> DataFrame
         if row[2] <= n:
             break
         held, weight, n = row[0] or 0.0, row[1] or 0.0, row[2]
-    target = F.least(limit, F.col("weight") * rate) if weight else limit
+    target = F.least(limit, F.col("weight") * rate) if weight else F.when(F.col("weight") > 0, limit)
     return sources.withColumn("target", F.coalesce(target.cast("double"), F.lit(0.0)))
 
 

@@ -18,6 +18,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from driftkit.llm.classifiers import training_sample
 from driftkit.llm.fingerprints import fingerprint_documents
 from driftkit.llm.language_id import fit_languages
 from driftkit.llm.near_duplicates import near_duplicates
@@ -99,6 +100,20 @@ def test_encoding_equals_the_library_and_decodes(spark):
     assert len(rows) == len(texts + ODD_TEXTS) and all(r.round_trip and r.n_tokens == len(r.token_ids) for r in rows)
 
 
+def test_a_source_without_weight_gives_nothing(spark):
+    documents = spark.createDataFrame([(i, "ab"[i % 2], 10) for i in range(20)], "doc_id long, source string, size long")
+    weights = spark.createDataFrame([("a", 1.0), ("b", 0.0)], "source string, weight double")
+    taken = plan_mix(documents, weights, repeats=1.5, max_repeats=2.0).take(documents).collect()
+    assert {(r.source, r.taken) for r in taken} == {("a", 20), ("b", 0)}
+
+
+def test_samples_hold_the_first_rows_of_each_label(spark):
+    rows = spark.range(5000).withColumn("label", F.when(F.col("id") % 50 == 0, 1).otherwise(0))
+    drawn = rows.withColumn("draw", F.xxhash64("id", F.lit(3))).collect()
+    want = {r.id for label in (0, 1) for r in sorted((r for r in drawn if r.label == label), key=lambda r: r.draw)[:90]}
+    assert {r.id for r in training_sample(rows, "id", "label", 90, 3).collect()} == want
+
+
 def test_mix_meets_capped_targets_and_repeats(spark):
     texts = some_texts()
     sources = [None if i % 11 == 0 else "small" if i % 11 == 1 else f"s{i % 3}" for i in range(len(texts))]
