@@ -101,18 +101,20 @@ def _ends_with_extension(name: Column, extension: str) -> Column:
     return F.lower(name).endswith("." + extension.lower())
 
 
-def select_files(files: DataFrame, locations: DataFrame, extension: str = "dll") -> DataFrame:
+def select_files(
+    files: DataFrame, locations: DataFrame, extension: str = "dll", keep: Sequence[str] = ()
+) -> DataFrame:
     """Listed files with the extension lying directly in a search location.
 
     Hosts compare upper-cased and folders ignoring case; files are returned as
-    listed.
+    listed, with the extra columns named in ``keep``.
     """
     wanted = locations.select(F.col("host").alias("_h"), F.lower("directory").alias("_d")).distinct()
     return (
         files.where(_ends_with_extension(F.col("file_name"), extension))
-        .select(*FILE_KEY, F.upper("host").alias("_h"), F.lower("directory").alias("_d"))
+        .select(*FILE_KEY, *keep, F.upper("host").alias("_h"), F.lower("directory").alias("_d"))
         .join(wanted, ["_h", "_d"], "left_semi")
-        .select(*FILE_KEY)
+        .select(*FILE_KEY, *keep)
     )
 
 
@@ -298,6 +300,21 @@ def same_version_builds(binaries: DataFrame) -> DataFrame:
     )
 
 
+def hosts_by_version(versions: DataFrame) -> DataFrame:
+    """Per library and version found of it, the hosts that hold it; ``n_versions`` is 1 where all hosts match.
+
+    Files whose version data can't be read are left out; a file without a
+    version has the version ``''``.
+    """
+    held = versions.where(~F.col("failed")).groupBy(
+        F.lower("file_name").alias("file_name"), F.coalesce("file_version", F.lit("")).alias("file_version")
+    ).agg(F.array_sort(F.collect_set(F.upper("host"))).alias("hosts"))
+    counts = held.groupBy("file_name").agg(F.count(F.lit(1)).alias("n_versions"))
+    return held.join(counts, "file_name").select(
+        "file_name", "file_version", F.size("hosts").cast("bigint").alias("n_hosts"), "hosts", "n_versions"
+    )
+
+
 def inventory_of_copies(selected_files: DataFrame, binaries: DataFrame) -> DataFrame:
     """One inventory record per selected file, with the versions in the bytes of its copy.
 

@@ -206,6 +206,14 @@ def label_changes(labels: DataFrame, base: str = "main", target: str = "dev") ->
     )
 
 
+def _tag_language(lines: DataFrame, root: str, prefix: str, languages: Iterable[str]) -> DataFrame:
+    """Lines of the languages' label files, with ``branch`` and ``language``."""
+    names = {label_file_name(prefix, lang): lang for lang in languages}
+    lang_of_file = F.create_map(*[F.lit(x) for kv in names.items() for x in kv])
+    chosen = lines.where(file_name("path").isin(list(names)))
+    return tag_branch(chosen.withColumn("language", lang_of_file[file_name("path")]), root)
+
+
 def label_coverage(
     lines: DataFrame,
     root: str = DEFAULT_ROOT,
@@ -221,12 +229,7 @@ def label_coverage(
     label) triples, and every count comes from those.
     """
     languages = list(dict.fromkeys([*languages, reference_language]))
-    names = {label_file_name(prefix, lang): lang for lang in languages}
-    lang_of_file = F.create_map(*[F.lit(x) for kv in names.items() for x in kv])
-    tagged = tag_branch(
-        lines.where(file_name("path").isin(list(names))).withColumn("language", lang_of_file[file_name("path")]),
-        root,
-    )
+    tagged = _tag_language(lines, root, prefix, languages)
     # A NULL label keeps a (branch, language) whose files hold no label line.
     triples = tagged.select("branch", "language", label_id(prefix).alias("label")).distinct()
     counts = triples.groupBy("branch", "language").agg(F.count("label").alias("n_labels"))
@@ -258,6 +261,52 @@ def label_coverage(
     )
 
 
+def missing_translations(
+    lines: DataFrame,
+    root: str = DEFAULT_ROOT,
+    prefix: str = DEFAULT_PREFIX,
+    languages: Iterable[str] = DEFAULT_LANGUAGES,
+    reference_language: str = DEFAULT_LANGUAGE,
+) -> DataFrame:
+    """For each reference-language label that a branch lacks in another of its languages, a translation to take over.
+
+    It is the text that most labels of any branch with an equal reference text
+    have in that language (ties: the smallest), and ``n_uses`` their number.
+    Without any, ``translation`` is NULL.  A label with several texts gives a
+    row for each.  Languages without a label file in a branch don't count there.
+    """
+    tagged = _tag_language(lines, root, prefix, dict.fromkeys([*languages, reference_language]))
+    in_branch = tagged.groupBy("branch").agg(F.collect_set("language").alias("_languages"))
+    labels = (
+        tagged.withColumn("label", label_id(prefix))
+        .where(F.col("label").isNotNull())
+        .select("branch", "language", "label", F.expr("substr(line, length(label) + 1)").alias("contents"))
+        .distinct()
+    )
+    originals = labels.where(F.col("language") == reference_language).drop("language")
+    translated = labels.where(F.col("language") != reference_language)
+
+    held = translated.groupBy("branch", "label").agg(F.collect_set("language").alias("_held"))
+    lacking = F.array_except("_languages", F.array_append(F.coalesce("_held", F.array().cast("array<string>")), F.lit(reference_language)))
+    missing = (
+        originals.join(held, ["branch", "label"], "left")
+        .join(in_branch, "branch")
+        .select("branch", "label", "contents", F.explode(lacking).alias("language"))
+    )
+    best = (
+        originals.join(translated.withColumnRenamed("contents", "translation"), ["branch", "label"])
+        .groupBy("contents", "language", "translation")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .groupBy("contents", "language")
+        .agg(F.min(F.struct(-F.col("n"), "translation")).alias("_best"))
+        .select("contents", "language", "_best.translation", (-F.col("_best.col1")).alias("n_uses"))
+    )
+    return missing.join(best, ["contents", "language"], "left").select(
+        "branch", "language", "label", "contents", "translation",
+        F.coalesce("n_uses", F.lit(0).cast("bigint")).alias("n_uses"),
+    )
+
+
 def malformed_label_lines(tagged_lines: DataFrame, prefix: str = DEFAULT_PREFIX) -> DataFrame:
     """Lines that are neither labels, comments (first non-space ``;``) nor blank, with a reason.
 

@@ -1,4 +1,4 @@
-"""Row numbers and previous values within groups, without putting a whole group into one task.
+"""Row numbers, running totals and previous values within groups, without putting a whole group into one task.
 
 A window partitioned by a key sends all rows of a key to one task.  When one
 key holds a large share of the rows (one table with most of the fields, one
@@ -87,6 +87,29 @@ def row_numbers(
     )
 
 
+def running_totals(
+    df: DataFrame,
+    groups: Sequence[str],
+    order: str,
+    values: Sequence[str],
+    rows_per_range: int = DEFAULT_ROWS_PER_RANGE,
+) -> DataFrame:
+    """Add ``<value>_total`` for each of ``values``: its sum over the group's rows up to this one.
+
+    ``order`` is numeric or a timestamp, never NULL and never twice in a group.
+    """
+    ranged = _with_ranges(df, groups, order, rows_per_range)
+    local = Window.partitionBy(*groups, "_range").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    before = Window.partitionBy(*groups).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    sums = ranged.groupBy(*groups, "_range").agg(*[F.sum(v).alias(v) for v in values])
+    earlier = sums.select(*groups, "_range", *[F.coalesce(F.sum(v).over(before), F.lit(0)).alias(f"_before_{v}") for v in values])
+    return (
+        ranged.withColumns({f"_local_{v}": F.sum(v).over(local) for v in values})
+        .join(earlier, [*groups, "_range"])
+        .select(*df.columns, *[(F.col(f"_before_{v}") + F.col(f"_local_{v}")).alias(f"{v}_total") for v in values])
+    )
+
+
 def previous_values(
     df: DataFrame,
     groups: Sequence[str],

@@ -98,13 +98,14 @@ def model_only_elements(model_element: DataFrame, dictionary: DataFrame) -> Data
     return missing_tables.unionByName(missing_fields)
 
 
-def agreement_with_model(dictionary: DataFrame, model_element: DataFrame) -> DataFrame:
+def agreement_with_model(dictionary: DataFrame, model_element: DataFrame, every_element: bool = False) -> DataFrame:
     """Per model table, whether the dictionary has its table ID and how many of its field IDs.
 
     ``status`` is ``missing`` without a header of the table's name, ``matched``
     if such a header has the model's table ID, else ``mismatched``.  Fields are
     looked up by name below the model's table ID; those of tables that don't
-    match all count as missing.
+    match all count as missing.  A field's first element tells its ID, or with
+    ``every_element`` any of its rows.
     """
     headers = dictionary.where(F.col("field_id") == 0).select(name_key("name").alias("_key"), "table_id").distinct()
     tables = (
@@ -115,7 +116,8 @@ def agreement_with_model(dictionary: DataFrame, model_element: DataFrame) -> Dat
         .agg(F.max(F.col("table_id") == F.col("model_id")).alias("_agrees"))
         .withColumn("status", F.when(F.col("_agrees"), "matched").when(~F.col("_agrees"), "mismatched").otherwise("missing"))
     )
-    held = representative_fields(dictionary).select("table_id", name_key("name").alias("_key"), "field_id").distinct()
+    elements = dictionary.where(F.col("field_id") != 0) if every_element else representative_fields(dictionary)
+    held = elements.select("table_id", name_key("name").alias("_key"), "field_id").distinct()
     fields = (
         model_fields(model_element)
         .select(
@@ -137,3 +139,34 @@ def agreement_with_model(dictionary: DataFrame, model_element: DataFrame) -> Dat
         "element_handle", "table_name", "model_id", "status",
         *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("n_fields", "n_matched", "n_mismatched", "n_missing")],
     )
+
+
+def synchronisation_risk(
+    before: DataFrame, after: DataFrame, model_element: DataFrame, table_catalog: DataFrame
+) -> DataFrame:
+    """Which tables and fields a schema synchronisation would drop and recreate, before and after a repair.
+
+    ``before`` and ``after`` are the dictionary then.  A model table that the
+    first one holds by name is ``safe`` under the model's ID, else
+    ``recreated``, or ``missing`` if the repair removed its header.  Of safe
+    tables, the fields held under other IDs only are counted: their columns
+    would be recreated too.  ``record_count`` tells how many records are at stake.
+    """
+
+    def state(dictionary: DataFrame, when: str) -> DataFrame:
+        agreement = agreement_with_model(dictionary, model_element, every_element=True)
+        safe = F.col("status") == "matched"
+        return agreement.select(
+            "element_handle",
+            "table_name",
+            F.when(safe, "safe").when(F.col("status") == "mismatched", "recreated").otherwise("missing").alias(f"table_{when}"),
+            F.when(safe, F.col("n_mismatched")).alias(f"fields_{when}"),
+        )
+
+    records = table_catalog.groupBy(name_key("table_name").alias("_key")).agg(F.sum("record_count").alias("record_count"))
+    return (
+        state(before, "before").where("table_before <> 'missing'")
+        .join(state(after, "after").drop("table_name"), "element_handle")
+        .join(records, name_key("table_name") == F.col("_key"), "left")
+        .select("element_handle", "table_name", "record_count", "table_before", "table_after", "fields_before", "fields_after")
+    )

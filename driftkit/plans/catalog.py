@@ -13,8 +13,7 @@ from driftkit.streaming import version_reports
 
 def _takes_tables_only(fn) -> bool:
     params = inspect.signature(fn).parameters.values()
-    required = [p for p in params if p.default is inspect.Parameter.empty]
-    return len(required) == 2
+    return [p.name for p in params if p.default is inspect.Parameter.empty] == ["spark", "tables_dir"]
 
 
 def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

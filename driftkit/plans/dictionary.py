@@ -186,6 +186,13 @@ def verify_repaired_dictionary(spark: SparkSession, tables_dir: str) -> DataFram
     return validation.agreement_with_model(result.dictionary, _model(spark, tables_dir))
 
 
+def synchronisation_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tables and fields that a schema synchronisation would recreate, before the repair and after it.  Publishes nothing."""
+    dictionary, result = _dry_run(spark, tables_dir)
+    catalog = read_table(spark, tables_dir, "table_catalog", ["table_name", "record_count"])
+    return validation.synchronisation_risk(dictionary, result.dictionary, _model(spark, tables_dir), catalog)
+
+
 def likely_field_renames(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each field the repair moves aside, the missing model field closest in name.  Publishes nothing."""
     _, result = _dry_run(spark, tables_dir)

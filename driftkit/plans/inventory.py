@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from driftkit.operators import inventory as inv
+from driftkit.operators.drift_periods import drift_periods
 from driftkit.sources import store
-from driftkit.sources.inventory_files import read_host_list, scan_binaries, write_inventory_csv
+from driftkit.sources.inventory_files import read_host_list, scan_binaries, scan_skipped_binaries, write_inventory_csv
 from driftkit.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -75,6 +76,32 @@ def dll_version_inventory_from_files(spark: SparkSession, tables_dir: str, binar
     return inv.version_inventory(_selected(spark, tables_dir), versions)
 
 
+def compare_collected_libraries(
+    spark: SparkSession, tables_dir: str, binaries_root: str, out_dir: str | None = None
+) -> DataFrame:
+    """From collected library files, each version found of every library and the hosts that hold it.
+
+    ``binaries_root`` holds the collected files as ``<host>/<directory>/<file>``;
+    those in the search folders of reachable hosts count.  The files whose
+    version data can't be read are named below ``out_dir`` (a new folder), and
+    a warning tells of them.
+    """
+    out_dir = out_dir or store.new_run_dir(spark, "collected_libraries")
+    collected = scan_binaries(spark, binaries_root).unionByName(scan_skipped_binaries(spark, binaries_root))
+    store.ensure_checkpoint_dir(spark)
+    versions = inv.select_files(
+        inv.extract_versions(collected), _locations(spark, tables_dir), keep=["file_version", "failed"]
+    ).checkpoint()
+    versions.where("failed").select(F.concat_ws("/", *inv.FILE_KEY)).write.text(f"{out_dir}/unreadable")
+    unreadable = spark.read.text(f"{out_dir}/unreadable")
+    if n_unreadable := unreadable.count():
+        log.warning(
+            "the versions of %d files can't be read, such as %s; all are listed in %s/unreadable",
+            n_unreadable, unreadable.first()[0], out_dir,
+        )
+    return inv.hosts_by_version(versions)
+
+
 def extract_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Version texts in the bytes of every collected library."""
     return inv.extract_versions(read_table(spark, tables_dir, "file_binaries"))
@@ -133,3 +160,8 @@ def inventory_status_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 def version_history_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """When each file's reported version changed, from its successive successful reports."""
     return inv.version_history(_reports(spark, tables_dir))
+
+
+def version_drift_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Since when, and until when, hosts held different versions of a library, from all reports over time."""
+    return drift_periods(_reports(spark, tables_dir))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from driftkit.operators import labels as lab
 from driftkit.sources import store
-from driftkit.sources.label_files import read_labels_tsv, write_labels_tsv, write_quarantine
+from driftkit.sources.label_files import read_labels_tsv, scan_label_files, write_labels_tsv, write_quarantine
 from driftkit.sources.tables import read_table
 
 
@@ -61,6 +61,14 @@ def label_coverage_by_language(spark: SparkSession, tables_dir: str) -> DataFram
     return lab.label_coverage(_lines(spark, tables_dir))
 
 
+def fill_missing_translations(spark: SparkSession, root: str) -> DataFrame:
+    """Propose a translation for each untranslated English label in the label files below ``root``.
+
+    It is the one most used for the same English text in any branch.
+    """
+    return lab.missing_translations(scan_label_files(spark, root), root)
+
+
 def malformed_label_lines(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """Quarantine the English label files' lines that are not labels, comments or blank.
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,9 +39,8 @@ def scan_binaries(spark: SparkSession, root: str, extension: str = "dll") -> Dat
 
     Returns ``host``, ``directory`` (from the drive letter on, ``/``-separated),
     ``file_name`` and ``content``.  The extension matches in any case.  Spark
-    skips empty files and names starting with ``_`` or ``.``, so give the
-    inventory a separately collected listing for those to show up as not
-    accessible.
+    skips empty files and names starting with ``_`` or ``.``, which
+    ``scan_skipped_binaries`` returns.
     """
     files = (
         spark.read.format("binaryFile")
@@ -68,6 +68,36 @@ def scan_binaries(spark: SparkSession, root: str, extension: str = "dll") -> Dat
     )
 
 
+def scan_skipped_binaries(spark: SparkSession, root: str, extension: str = "dll") -> DataFrame:
+    """The libraries below ``root`` that ``scan_binaries`` can't see, in the same columns.
+
+    These are empty files, and those with a file or folder name that starts
+    with ``_`` or ``.``.  Each task lists the folders of its hosts.
+    """
+    base = re.sub("^file:/+", "/", root.rstrip("/"))
+
+    def read(batches):
+        import pandas as pd
+        from pyarrow import fs
+
+        storage, folder = fs.FileSystem.from_uri(base)
+        for hosts in batches:
+            for host in hosts["host"]:
+                rows = []
+                for found in storage.get_file_info(fs.FileSelector(f"{folder}/{host}", recursive=True)):
+                    below = found.path[len(folder) + 1 :]
+                    skipped = found.size == 0 or any(part[0] in "_." for part in below.split("/"))
+                    if found.is_file and skipped and below.lower().endswith(f".{extension.lower()}"):
+                        directory, _, name = below[len(host) + 1 :].rpartition("/")
+                        with storage.open_input_stream(found.path) as file:
+                            rows.append((host, directory, name, file.read()))
+                yield pd.DataFrame(rows, columns=["host", "directory", "file_name", "content"])
+
+    names = [(name,) for name in store.list_names(spark, root) if store.is_dir(spark, f"{root.rstrip('/')}/{name}")]
+    hosts = spark.createDataFrame(names, "host string").repartition(spark.sparkContext.defaultParallelism)
+    return hosts.mapInPandas(read, "host string, directory string, file_name string, content binary")
+
+
 def write_inventory_csv(inventory: DataFrame, path: str) -> None:
     """Export the inventory with the eight column headers and every value quoted.
 
