@@ -1,14 +1,18 @@
 """Personal data replaced by keyed surrogates of the same type.
 
-Emails, phone numbers, IP addresses, card numbers and titled names are found in
-whole texts.  Each is replaced by a made-up value of its type that depends only
-on the value and a secret key, so the same person keeps the same surrogate
-everywhere, however a number is grouped or a title is written.  Digits stay digits in the same layout, capitals stay capitals, and
-names keep their title's gender and their script.
+Emails, phone numbers, IP addresses, card and account numbers and titled names
+are found in whole texts.  Each is replaced by a made-up value of its type that
+depends only on the value and a secret key, so the same person keeps the same
+surrogate everywhere, however a number is grouped or a title is written.
+Digits stay digits in the same layout, capitals stay capitals, and names keep
+their title's gender and their script (Latin, Cyrillic, Greek or Armenian).
+Given names and surnames have surrogates of their own, so "Mr. John Smith" and
+"Mrs. Smith" still share a surname.  A name without a title isn't found.
 
 Two values never share a surrogate, and no surrogate is a value that occurs in
 the texts: all values are gathered, clashing surrogates are drawn again until
 none is left, and only those redrawn are looked up when texts are rewritten.
+Names grow with each draw, so there are always enough of them.
 """
 
 from __future__ import annotations
@@ -17,26 +21,30 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _TITLES = {
-    "f": ("Mrs", "Ms", "Miss", "Frau", "Mme", "Madame", "Sra", "Señora", "Госпожа", "г-жа"),
-    "m": ("Mr", "Mister", "Herr", "Monsieur", "Sr", "Señor", "Господин", "г-н"),
+    "f": ("Mrs", "Ms", "Miss", "Frau", "Mme", "Madame", "Sra", "Señora", "Госпожа", "г-жа", "Κυρία"),
+    "m": ("Mr", "Mister", "Herr", "Monsieur", "Sr", "Señor", "Господин", "г-н", "Κύριος"),
 }
-_GIVEN = {
-    "f": ("Alba", "Clara", "Edith", "Greta", "Helen", "Irene", "Julia", "Laura", "Marta", "Nora", "Paula", "Rosa", "Sofia", "Tilda", "Vera", "Wilma"),
-    "m": ("Adam", "Bruno", "Conrad", "David", "Emil", "Felix", "Gustav", "Hugo", "Jonas", "Karl", "Leon", "Martin", "Oscar", "Paul", "Robert", "Simon"),
+# Made-up names are syllables, of given names with an ending for the gender.
+_SYLLABLES = {
+    "Latin": ("ba", "do", "fe", "gi", "ka", "lo", "me", "ni", "pa", "ro", "se", "ti", "va", "wo", "zu", "he"),
+    "Cyrillic": ("ба", "до", "фе", "ги", "ка", "ло", "ме", "ни", "па", "ро", "се", "ти", "ва", "во", "зу", "хе"),
+    "Greek": ("βα", "δο", "φε", "γι", "κα", "λο", "με", "νι", "πα", "ρο", "σε", "τι", "θα", "ξο", "ζυ", "χε"),
+    "Armenian": ("բա", "դո", "ֆե", "գի", "կա", "լո", "մե", "նի", "պա", "րո", "սե", "տի", "վա", "շո", "զի", "հե"),
 }
-_GIVEN_CYRILLIC = {
-    "f": ("Алла", "Вера", "Галина", "Дарья", "Елена", "Жанна", "Зоя", "Ирина", "Лидия", "Мария", "Нина", "Ольга", "Полина", "Софья", "Тамара", "Юлия"),
-    "m": ("Антон", "Борис", "Виктор", "Глеб", "Денис", "Егор", "Захар", "Игорь", "Кирилл", "Леонид", "Максим", "Никита", "Олег", "Павел", "Роман", "Степан"),
+_ENDINGS = {
+    "Latin": {"f": ("lina", "rella", "netta", "rissa"), "m": ("nus", "bard", "dolf", "rwin")},
+    "Cyrillic": {"f": ("лина", "мила", "нетта", "рина"), "m": ("слав", "мир", "дольф", "нтин")},
+    "Greek": {"f": ("λινα", "δωρα", "νεττα", "ρινη"), "m": ("δωρος", "κλης", "νικος", "στος")},
+    "Armenian": {"f": ("նուշ", "լինա", "մինե", "րուհի"), "m": ("րամ", "գեն", "տակ", "վարդ")},
 }
-_SYLLABLES = ("ba", "do", "fe", "gi", "ka", "lo", "me", "ni", "pa", "ro", "se", "ti", "va", "wo", "zu", "he")
-_SYLLABLES_CYRILLIC = ("ба", "до", "фе", "ги", "ка", "ло", "ме", "ни", "па", "ро", "се", "ти", "ва", "во", "зу", "хе")
 
 _COUNTRY = r"^\+([17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
 _NAME = r"\p{Lu}[\p{L}'-]+(?: \p{Lu}[\p{L}'-]+)?"
 _GAP = r"(?:[ ./-]|\)[ .-]?|[ .-]?\()?"
 PATTERNS = {
-    "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
+    "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
     "ip": r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?!\.?\d)",
+    "account": r"(?<!\w)[A-Z]{2}\d{2} ?[A-Z0-9]{4}(?: ?\d[A-Z0-9]{3}){2,6}(?: ?[A-Z0-9]{1,3})?(?!\w)",
     "card": r"(?<!\w)\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?!\w)",
     "phone": rf"(?<![\w+])\+(?:1(?:{_GAP}\d){{10}}|\d(?:{_GAP}\d){{6,14}})(?!\w)|"
     r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{2,4})[ .-]\d{3,4}[ .-]\d{3,4}(?!\w)",
@@ -44,7 +52,8 @@ PATTERNS = {
     "name_m": rf"(?<!\p{{L}})(?:{'|'.join(_TITLES['m'])})\.? {_NAME}",
 }
 _ANY = "|".join(PATTERNS.values())
-_MARK = "\x00\x01\x00"
+_MARK, _NUL = "\x00\x01", "\x00\x02"
+_NAME_PART = "^(?:given [fm]|family) "
 MAX_REDRAWS = 64
 VALUES_TO_BROADCAST = 100_000
 
@@ -56,33 +65,54 @@ def _may_hold(text: Column) -> Column:
 
 
 def _pieces(text: Column) -> Column:
-    """The text cut around each find: every second element is personal data."""
+    """The text cut around each find: every second element is personal data.
+
+    A NUL of the text becomes ``_NUL``, so that no text can hold the mark.
+    """
+    text = F.replace(text, F.lit("\x00"), F.lit(_NUL))
     cut = F.split(F.regexp_replace(text, F.lit(f"({_ANY})"), F.lit(f"{_MARK}$1{_MARK}")), _MARK)
     return F.when(_may_hold(text), cut).otherwise(F.array(text))
 
 
 def _kind(value: Column) -> Column:
-    kind = F.lit("name_m")
-    for name in ("name_f", "card", "phone", "ip", "email"):
+    kind = F.lit("card")
+    for name in ("phone", "ip", "account", "email"):
         kind = F.when(value.rlike(f"^(?:{PATTERNS[name]})$"), name).otherwise(kind)
-    return kind
+    return F.when(value.rlike(_NAME_PART), "name").otherwise(kind)
 
 
 def _same(value: Column) -> Column:
     """What makes two written forms one value.
 
-    Of emails, the letters in lower case; of names also, without the title but
-    with its gender; of phone and card numbers, the digits and a leading plus.
+    Of emails, the letters in lower case; of account numbers, all but blanks;
+    of phone and card numbers, the digits and a leading plus.
     """
-    sex = F.when(value.rlike(rf"^(?:{'|'.join(_TITLES['f'])})\.? "), "f ").otherwise("m ")
     return (
         F.when(value.contains("@"), F.lower(value))
-        .when(value.rlike(r"\p{L}"), F.concat(sex, F.lower(F.regexp_replace(value, "^[^ ]+ ", ""))))
+        .when(value.rlike(_NAME_PART), value)
+        .when(value.rlike("^[A-Z]"), F.replace(value, F.lit(" "), F.lit("")))
         .when(value.rlike(r"^[0-9]+(?:\.[0-9]+){3}$"), value)
         .otherwise(F.regexp_replace(value, "[^+0-9]", ""))
     )
 
 
+def _titled(value: Column) -> Column:
+    return value.rlike(rf"^(?:{'|'.join(t for titles in _TITLES.values() for t in titles)})\.? ")
+
+
+def _name_parts(value: Column) -> Column:
+    """Of a titled name, ``given f eva`` or ``given m john`` if it has two words, and ``family smith``."""
+    words = F.slice(F.split(F.lower(value), " "), 2, 2)
+    sex = F.when(value.rlike(rf"^(?:{'|'.join(_TITLES['f'])})\.? "), "given f ").otherwise("given m ")
+    return F.transform(words, lambda word, i: F.concat(F.when(i < F.size(words) - 1, sex).otherwise("family "), word))
+
+
+def _values(found: Column) -> Column:
+    """The (same, value) that need a surrogate for one find: of names, each part."""
+    pair = lambda same, value: F.struct(same.alias("same"), value.alias("value"))
+    return F.when(_titled(found), F.transform(_name_parts(found), lambda part: pair(part, part))).otherwise(F.array(pair(_same(found), found)))
+
+
 def _nibbles(*parts: Column) -> Column:
     """128 numbers from 0 to 15 that depend on all parts."""
     text = F.concat_ws("\x1f", *parts)
@@ -90,10 +120,6 @@ def _nibbles(*parts: Column) -> Column:
     return F.transform(digits, lambda d: F.instr(F.lit("0123456789abcdef"), d) - 1)
 
 
-def _pick(words: tuple[str, ...], n: Column) -> Column:
-    return F.get(F.array(*map(F.lit, words)), n)
-
-
 def _shaped(value: Column, noise: Column) -> Column:
     """Each digit and letter replaced by another of its kind; the rest of the layout stays."""
 
@@ -128,10 +154,24 @@ def surrogate(value: Column, key: str, redraw: Column) -> Column:
     works them out once per value and not at each use.
     """
     known = F.struct(_kind(value).alias("kind"), _nibbles(F.lit(key), _same(value), redraw.cast("string")).alias("noise"))
-    return F.get(F.transform(F.array(known), lambda k: _made_up(value, k["kind"], k["noise"])), 0)
+    return F.get(F.transform(F.array(known), lambda k: _made_up(value, k["kind"], k["noise"], redraw)), 0)
 
 
-def _made_up(value: Column, kind: Column, noise: Column) -> Column:
+def _made_up_part(part: Column, noise: Column, redraw: Column) -> Column:
+    """Another part of a name of the same kind and script; a syllable longer after each draw."""
+    by_script = lambda of: F.coalesce(*(F.when(part.rlike(rf"\p{{Is{script}}}$"), of(script)) for script in ("Cyrillic", "Greek", "Armenian")), of("Latin"))
+    listed = lambda words: F.array(*map(F.lit, words))
+    syllables = by_script(lambda script: listed(_SYLLABLES[script]))
+    ending = lambda sex: F.get(by_script(lambda script: listed(_ENDINGS[script][sex])), F.get(noise, F.lit(127)) % 4)
+    word = lambda n: F.array_join(F.transform(F.slice(noise, F.lit(1), redraw + n), lambda i: F.get(syllables, i)), "")
+    return (
+        F.when(part.startswith("given f"), F.concat(F.lit("given f "), word(2), ending("f")))
+        .when(part.startswith("given m"), F.concat(F.lit("given m "), word(2), ending("m")))
+        .otherwise(F.concat(F.lit("family "), word(5)))
+    )
+
+
+def _made_up(value: Column, kind: Column, noise: Column, redraw: Column) -> Column:
     at = lambda i: F.get(noise, F.lit(i))
 
     host = F.concat(F.lit("mail"), F.array_join(F.slice(noise, 40, 4), ""), F.lit(".example.net"))
@@ -143,25 +183,27 @@ def _made_up(value: Column, kind: Column, noise: Column) -> Column:
 
     country = F.regexp_extract(F.regexp_replace(value, "[^+0-9]", ""), _COUNTRY, 1)
 
-    def name(sex: str) -> Column:
-        title = F.regexp_extract(value, r"^[^ ]+ ", 0)
-        cyrillic = value.rlike(r"\p{IsCyrillic} *$")
-        given = F.when(cyrillic, _pick(_GIVEN_CYRILLIC[sex], at(0))).otherwise(_pick(_GIVEN[sex], at(0)))
-        parts = lambda words: F.initcap(F.concat(*(_pick(words, at(i)) for i in range(1, 6))))
-        family = F.when(cyrillic, parts(_SYLLABLES_CYRILLIC)).otherwise(parts(_SYLLABLES))
-        two = value.rlike(r"^[^ ]+ [^ ]+ [^ ]+$")
-        return F.concat(title, F.when(two, F.concat(given, F.lit(" "), family)).otherwise(family))
-
     return (
         F.when(kind == "email", email)
         .when(kind == "ip", ip)
         .when(kind == "phone", _renumbered(value, noise, F.length(country)))
-        .when(kind == "card", _renumbered(value, noise, F.lit(0)))
-        .when(kind == "name_f", name("f"))
-        .otherwise(name("m"))
+        .when(kind == "name", _made_up_part(value, noise, redraw))
+        .otherwise(_renumbered(value, noise, F.lit(0)))
     )
 
 
+def _written(found: Column, key: str, draws) -> Column:
+    """What stands in the text in place of a find; ``draws`` tells how often a value was drawn again."""
+    words = F.split(found, " ")
+
+    def name(part: Column, i: Column) -> Column:
+        made = F.regexp_replace(surrogate(part, key, draws(part)), _NAME_PART, "")
+        return F.when(F.get(words, i + 1) == F.upper(F.get(words, i + 1)), F.upper(made)).otherwise(F.initcap(made))
+
+    names = F.concat(F.slice(words, 1, 1), F.transform(_name_parts(found), name))
+    return F.when(_titled(found), F.array_join(names, " ")).otherwise(surrogate(found, key, draws(_same(found))))
+
+
 def _redrawn(values: DataFrame, key: str) -> DataFrame:
     """(same, redraw) of the values whose first surrogate clashes with another's or with a real value."""
     tasks = int(values.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -193,7 +235,8 @@ def replace_personal_data(documents: DataFrame, key: str, text: str = "text") ->
     own = [c for c in documents.columns if c != "n_replaced"]
     found = F.filter(_pieces(F.col(text)), lambda _, i: i % 2 == 1)
     holders = documents.filter(_may_hold(F.col(text)))
-    spoken = holders.select("doc_id", F.explode(F.array_distinct(found)).alias("value")).withColumn("same", _same(F.col("value")))
+    values = F.array_distinct(F.flatten(F.transform(found, _values)))
+    spoken = holders.select("doc_id", F.explode(values).alias("found")).select("doc_id", "found.same", "found.value")
     redrawn = _redrawn(spoken.groupBy("same").agg(F.min("value").alias("value")), key).checkpoint()
     rows = documents.select(*own, _pieces(F.col(text)).alias("_pieces"))
     again = F.lit(None).cast("map<string,int>")
@@ -206,9 +249,10 @@ def replace_personal_data(documents: DataFrame, key: str, text: str = "text") ->
             lookup = F.broadcast(lookup)
         rows = rows.join(lookup, F.col("doc_id").eqNullSafe(F.col("_doc")), "left")
         again = F.col("_redrawn")
-    draws = lambda value: F.coalesce(F.element_at(again, _same(value)), F.lit(0))
-    written = F.transform("_pieces", lambda p, i: F.when(i % 2 == 1, surrogate(p, key, draws(p))).otherwise(p))
+    draws = lambda same: F.coalesce(F.element_at(again, same), F.lit(0))
+    written = F.transform("_pieces", lambda p, i: F.when(i % 2 == 1, _written(p, key, draws)).otherwise(p))
+    whole = F.replace(F.array_join(written, ""), F.lit(_NUL), F.lit("\x00"))
     return rows.select(
-        *(F.when(F.col(text).isNotNull(), F.array_join(written, "")).alias(c) if c == text else F.col(c) for c in own),
+        *(F.when(F.col(text).isNotNull(), whole).alias(c) if c == text else F.col(c) for c in own),
         F.coalesce(F.floor(F.size("_pieces") / 2), F.lit(0)).cast("long").alias("n_replaced"),
     )

@@ -9,6 +9,7 @@ import gzip
 import lzma
 import os
 import re
+import unicodedata
 import zlib
 from collections import Counter
 from itertools import combinations
@@ -18,6 +19,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from driftkit.llm import surrogates
 from driftkit.llm.classifiers import training_sample
 from driftkit.llm.fingerprints import fingerprint_documents
 from driftkit.llm.language_id import fit_languages
@@ -239,6 +241,39 @@ def test_common_forms_of_numbers_and_addresses_are_replaced(spark):
     assert (rows[-1].text, rows[-1].n_replaced) == ("version 1.2.3.4.5 of 2024", 0)
 
 
+def test_names_keep_surname_gender_script_and_capitals(spark):
+    texts = [
+        "Mr. John Smith", "Mrs. Smith", "Frau Eva SMITH", "Herr John Stone", "Κύριος Νίκος Παππάς", "Mr. Παππάς", "Господин Иван Петров",
+        "Mr. Արամ Պետրոսյան",
+    ]
+    words = [r.text.split() for r in sorted(replace_personal_data(table(spark, texts), "key").collect())]
+    assert words[0][2] == words[1][1] == words[2][2].capitalize() != "Smith" and words[2][2].isupper()
+    assert words[0][1] == words[3][1] != "John" and words[0][2] != words[3][2]
+    assert words[4][2] == words[5][1]
+    assert [w[0] for w in words] == [t.split()[0] for t in texts]
+    for text, new in zip(texts, words):
+        for old, made in zip(text.split()[1:], new[1:]):
+            assert old.lower() != made.lower() and {unicodedata.name(c).split()[0] for c in old + made} == {unicodedata.name(old[0]).split()[0]}
+
+
+def test_more_surnames_than_first_draws(spark, monkeypatch):
+    monkeypatch.setattr(surrogates, "_SYLLABLES", {script: (words[0],) * 15 + (words[1],) for script, words in surrogates._SYLLABLES.items()})
+    names = [f"Mr. X{a}{b}" for a in "abcdefghij" for b in "abcdefgh"]
+    made = {r.text for r in replace_personal_data(table(spark, names), "key").collect()}
+    assert len(made) == 80 and not made & set(names)
+
+
+def test_control_characters_and_very_long_addresses(spark):
+    long = "a@b" + ".c" * 50_000
+    texts = ["\x00\x01\x00 ann@mail.org \x00\x01 said\x00\x02", f"to {long} now", "\x00\x02 clean \x00\x01", "pay DE89 3704 0044 0532 0130 00 soon"]
+    rows = sorted(replace_personal_data(table(spark, texts), "key").collect())
+    assert re.fullmatch("\x00\x01\x00 [^ ]+@[^ ]+ \x00\x01 said\x00\x02", rows[0].text) and "ann@mail" not in rows[0].text
+    assert rows[1].text.startswith("to ") and rows[1].text.endswith(" now") and len(rows[1].text) < 100
+    assert rows[2].text == texts[2]
+    assert re.fullmatch(r"pay DE\d\d \d{4} \d{4} \d{4} \d{4} \d\d soon", rows[3].text) and rows[3].text != texts[3]
+    assert [r.n_replaced for r in rows] == [1, 1, 0, 1]
+
+
 def test_surrogates_of_all_layouts_are_distinct(spark):
     numbers = [f"{i:03d}{d}555{d}{i % 7:03d}" for i in range(10, 99) for d in "-. "]
     made = [r.text for r in sorted(replace_personal_data(table(spark, numbers), "key").collect())]
