@@ -10,9 +10,7 @@ result independent of batch sizes and arrival order.
 
 Each micro-batch upserts the files whose state changed into the keyed table
 at ``table_dir``: it appends one batch folder, and readers resolve the newest
-row per key (``read_latest_reports``).  ``compact_reports`` folds the
-committed batches into one row per file, so readers then scan that snapshot
-plus only the batches that came after it (pruned by the batch folder name).
+row per key (``read_latest_reports``).
 
 The state and the source offsets live in the checkpoint folder; after a stop
 or a failure the query resumes from its last committed batch.  A replayed batch whose folder was already
@@ -22,8 +20,6 @@ committed is skipped, so no update is applied twice.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from driftkit.operators.inventory import latest_reports
@@ -86,63 +82,10 @@ def start_ingest(
     return writer.start()
 
 
-COMPACTED = "_compacted"
-SNAPSHOT_PREFIX = "upto_"
-
-
-def _committed_batches(spark: SparkSession, table_dir: str) -> list[int]:
-    return [
-        int(name[len(BATCH_PREFIX):])
-        for name in store.list_names(spark, table_dir)
-        if name.startswith(BATCH_PREFIX) and store.path_exists(spark, f"{table_dir}/{name}/_SUCCESS")
-    ]
-
-
-def _snapshot(spark: SparkSession, table_dir: str) -> tuple[DataFrame | None, int]:
-    """The newest compacted snapshot and the last batch it includes (-1 without one)."""
-    target = f"{table_dir}/{COMPACTED}"
-    version = store.current_version(spark, target)
-    if version is None:
-        return None, -1
-    name = next(n for n in store.list_names(spark, f"{target}/{version}") if n.startswith(SNAPSHOT_PREFIX))
-    rows = spark.read.schema(SCHEMAS["version_reports"]).parquet(f"{target}/{version}/{name}")
-    return rows, int(name[len(SNAPSHOT_PREFIX):])
-
-
-def _latest(spark: SparkSession, table_dir: str, upto: int | None = None) -> DataFrame:
-    base, included = _snapshot(spark, table_dir)
-    batch = F.col("batch_id").cast("bigint")
-    with_batch = T.StructType([*SCHEMAS["version_reports"].fields, T.StructField("batch_id", T.LongType())])
-    newer = spark.read.schema(with_batch).parquet(table_dir)
-    newer = newer.where(batch > included)
-    if upto is not None:
-        newer = newer.where(batch <= upto)
-    rows = newer.drop("batch_id")
-    if base is not None:
-        rows = base.unionByName(rows)
-    return latest_reports(rows).select(*SCHEMAS["version_reports"].fieldNames())
-
-
 def read_latest_reports(spark: SparkSession, table_dir: str) -> DataFrame:
     """The keyed table: one row per file with all columns of its newest report."""
-    return _latest(spark, table_dir)
-
-
-def compact_reports(spark: SparkSession, table_dir: str) -> int | None:
-    """Fold every committed batch into a new snapshot of one row per file; returns its last batch.
-
-    Runs beside the stream: batches committed afterwards stay outside the
-    snapshot and are still read.  Batch folders are not removed; those up to
-    the returned batch are no longer read and may be deleted by the operator.
-    """
-    batches = _committed_batches(spark, table_dir)
-    if not batches:
-        return None
-    upto = max(batches)
-    store.commit_tables(
-        spark, f"{table_dir}/{COMPACTED}", {f"{SNAPSHOT_PREFIX}{upto:012d}": _latest(spark, table_dir, upto)}
-    )
-    return upto
+    schema = SCHEMAS["version_reports"]
+    return latest_reports(spark.read.schema(schema).parquet(table_dir)).select(*schema.fieldNames())
 
 
 def ingest_version_reports(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
