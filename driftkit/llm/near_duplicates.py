@@ -37,6 +37,7 @@ SHINGLES_PER_PART = 1_000_000
 SHINGLES_AT_ONCE = 1_000_000
 TEXTS_AT_ONCE = 1000
 FEW_COMPONENTS = 32
+PAIRS_PER_ENTRY = 16
 PROFILE = ("set_id", "n", "group", "prefix", "shingles")
 
 
@@ -148,8 +149,16 @@ def _linked(pairs: DataFrame, profiles: DataFrame, percent: int) -> DataFrame:
     return both.filter(100 * F.col("common") >= percent * (F.col("n_a") + F.col("n_b") - F.col("common"))).select("a", "b")
 
 
-def _links(profiles: DataFrame, percent: int) -> DataFrame:
-    """Links between different sets that leave no two linkable sets in different components."""
+def _merged(components: DataFrame, links: DataFrame) -> DataFrame:
+    """The components (set_id, component) after further links (a, b); only the components these join are looked at again."""
+    of = lambda x: components.select(F.col("set_id").alias(x), F.col("component").alias(f"of_{x}"))
+    joined = connected_components(links.join(of("a"), "a").join(of("b"), "b").select(F.col("of_a").alias("a"), F.col("of_b").alias("b")))
+    moved = joined.select(F.col("node").alias("component"), F.col("component").alias("moved"))
+    return components.join(moved, "component", "left").select("set_id", F.coalesce("moved", "component").alias("component"))
+
+
+def _components(profiles: DataFrame, percent: int) -> DataFrame:
+    """(set_id, component) of every profile; no two sets that overlap enough are in different components."""
     fits = lambda x, y: (100 * F.least(x, y) >= percent * F.greatest(x, y))
     # an edited copy has shingles of its own, its original hasn't: the set with the largest shared part makes the best centre
     groups = profiles.groupBy("group").agg(
@@ -170,27 +179,32 @@ def _links(profiles: DataFrame, percent: int) -> DataFrame:
     enough = lambda rest, other, n, m: (100 + percent) * F.least(rest, other) >= percent * (F.col(n) + F.col(m))
     entries = profiles.select("set_id", "n", F.size("shingles").alias("held"), F.posexplode("prefix").alias("at", "shingle"))
 
-    def place() -> DataFrame:
-        found = connected_components(links).withColumnRenamed("node", "set_id")
-        component, rest = F.coalesce("component", "set_id").alias("component"), (F.col("held") - F.col("at")).alias("rest")
-        return entries.join(found, "set_id", "left").select("shingle", component, "set_id", "n", rest).checkpoint()
-
-    placed = place()
+    found = connected_components(links).withColumnRenamed("node", "set_id")
+    components = profiles.select("set_id").join(found, "set_id", "left").select("set_id", F.coalesce("component", "set_id").alias("component"))
+    before = None
     while True:
-        heads = placed.groupBy("shingle", "component").agg(F.max(F.struct("rest", "set_id", "n")).alias("head"))
-        order = F.xxhash64("component", F.lit(links.count()))
-        long = heads.groupBy("shingle").agg(F.count("*").alias("n_components"), F.min_by(F.struct("component", "head"), order).alias("c"))
-        centres = long.filter(F.col("n_components") > FEW_COMPONENTS).select(
+        components = components.checkpoint()
+        rest = (F.col("held") - F.col("at")).alias("rest")
+        placed = entries.join(components, "set_id").select("shingle", "component", "set_id", "n", rest)
+        heads = placed.groupBy("shingle", "component").agg(F.count("*").alias("sets"), F.max(F.struct("rest", "set_id", "n")).alias("head"))
+        order = F.xxhash64("component", F.lit(before or 0))
+        lists = heads.groupBy("shingle").agg(
+            F.count("*").alias("n_components"), F.sum("sets").alias("sets"), F.min_by(F.struct("component", "head"), order).alias("c")
+        ).checkpoint()
+        n = F.col("n_components").cast("double")
+        pairs, size = lists.agg(F.sum(n * (n - 1) / 2), F.sum("sets")).first()
+        if not pairs or pairs <= PAIRS_PER_ENTRY * size or (before and pairs > 0.75 * before):
+            break
+        before = pairs
+        centres = lists.filter(F.col("n_components") > FEW_COMPONENTS).select(
             "shingle", F.col("c.component").alias("component_2"), *(F.col(f"c.head.{c}").alias(f"{c}_2") for c in ("rest", "set_id", "n"))
         )
         near = (F.col("component") != F.col("component_2")) & fits(F.col("n"), F.col("n_2")) & enough("rest", "rest_2", "n", "n_2")
-        pairs = placed.join(centres, "shingle").filter(near).select(F.col("set_id").alias("a"), F.col("set_id_2").alias("b"))
-        more = _linked(pairs.distinct(), profiles, percent).checkpoint()
-        if more.isEmpty():
-            break
-        links = links.unionByName(more)
-        placed = place()
+        compared = placed.join(centres, "shingle").filter(near).select(F.col("set_id").alias("a"), F.col("set_id_2").alias("b"))
+        components = _merged(components, _linked(compared.distinct(), profiles, percent))
 
+    several = lists.filter("n_components > 1").select("shingle")
+    placed = placed.join(several, "shingle", "left_semi").checkpoint()
     present = placed.groupBy("shingle", "component").agg(F.max("rest").alias("rest"), F.min("n").alias("n"), F.max("n").alias("most"))
     other = present.select("shingle", *(F.col(c).alias(f"{c}_2") for c in ("component", "rest", "n", "most")))
     sizes_meet = (100 * F.col("most") >= percent * F.col("n_2")) & (100 * F.col("most_2") >= percent * F.col("n"))
@@ -208,7 +222,7 @@ def _links(profiles: DataFrame, percent: int) -> DataFrame:
         .select(F.col("set_id").alias("a"), F.col("set_id_2").alias("b"))
         .distinct()
     )
-    return links.unionByName(_linked(remaining, profiles, percent))
+    return _merged(components, _linked(remaining, profiles, percent))
 
 
 def near_duplicates(documents: DataFrame, percent: int = 75) -> DataFrame:
@@ -239,8 +253,7 @@ def near_duplicates(documents: DataFrame, percent: int = 75) -> DataFrame:
         .applyInArrow(_profiled(percent), "set_id long, n long, group long, prefix array<long>, shingles array<long>")
         .checkpoint()
     )
-    component = connected_components(_links(profiles, percent)).withColumnRenamed("node", "set_id")
-    placed = sets.join(component, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
+    placed = sets.join(_components(profiles, percent), "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
     least = placed.groupBy("component").agg(F.min("least_id").alias("component_id"))
     named = placed.join(least, "component").select("set_id", "component_id")
     return rows.join(named, "set_id", "left").select(

@@ -19,6 +19,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from driftkit.llm import near_duplicates as near_duplicates_module
 from driftkit.llm import surrogates
 from driftkit.llm.classifiers import training_sample
 from driftkit.llm.fingerprints import fingerprint_documents
@@ -52,8 +53,8 @@ def table(spark, texts, **more):
     return spark.createDataFrame(rows, ", ".join(["doc_id long", "text string", *(f"{c} string" for c in more)]))
 
 
-def test_near_duplicates_match_brute_force(spark):
-    texts = some_texts()
+def components_by_brute_force(texts):
+    """Shingle set and component of every text."""
     words = [re.findall(r"[^\x20\x09-\x0D]+", t or "") for t in texts]
     sets = [{tuple(w[i : i + 5]) for i in range(max(len(w) - 4, 1))} if w else set() for w in words]
     component = list(range(len(texts)))
@@ -61,10 +62,30 @@ def test_near_duplicates_match_brute_force(spark):
         if sets[i] and 100 * len(sets[i] & sets[j]) >= 75 * len(sets[i] | sets[j]):
             a, b = sorted((component[i], component[j]))
             component = [a if c == b else c for c in component]
+    return sets, component
+
+
+def test_near_duplicates_match_brute_force(spark):
+    texts = some_texts()
+    sets, component = components_by_brute_force(texts)
     got = {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicates(table(spark, texts)).collect()}
     assert got == {i: (len(s), component[i]) for i, s in enumerate(sets)}
 
 
+def test_texts_of_common_clauses_take_few_rounds(spark, monkeypatch):
+    """Where all shingles are common, each comparison with one member finds a few links more, for very many rounds."""
+    rng = np.random.default_rng(2)
+    clauses = [" ".join(f"c{i}w{j}" for j in range(30)) for i in range(20)]
+    chosen = [sorted(rng.choice(20, 8, replace=False)) for _ in range(250)]
+    texts = [" ".join(clauses[i] for i in c) for some in chosen for c in (some, np.delete(some, rng.integers(8)))]
+    rounds = []
+    found = near_duplicates_module.connected_components
+    monkeypatch.setattr(near_duplicates_module, "connected_components", lambda links: rounds.append(1) or found(links))
+    got = {r.doc_id: r.component_id for r in near_duplicates(table(spark, texts)).collect()}
+    assert got == dict(enumerate(components_by_brute_force(texts)[1])) and len(set(got.values())) < len(texts)
+    assert len(rounds) <= 4
+
+
 def test_near_duplicates_of_an_empty_table(spark):
     assert near_duplicates(table(spark, ["x"]).filter("false")).count() == 0
 
