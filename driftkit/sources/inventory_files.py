@@ -17,6 +17,10 @@ EXPORT_HEADER = (
     "FilePath", "FileDescription", "ProductName", "Status",
 )
 
+BYTES_AT_ONCE = 16_000_000
+FILES_AT_ONCE = 1000
+TASKS_PER_CORE = 4
+
 
 def read_host_list(spark: SparkSession, source: str | Iterable[str]) -> DataFrame:
     """Hosts to inventory: a list of names, or a text file with one name per line.
@@ -30,72 +34,69 @@ def read_host_list(spark: SparkSession, source: str | Iterable[str]) -> DataFram
     return df.where(F.col("host") != "")
 
 
-def _case_insensitive_glob(extension: str) -> str:
-    return "*." + "".join(f"[{c.lower()}{c.upper()}]" if c.isalpha() else c for c in extension)
-
+def _scan(spark: SparkSession, root: str, extension: str, skipped: bool) -> DataFrame:
+    """The libraries below ``root`` that Spark's own readers skip, or the others.
 
-def scan_binaries(spark: SparkSession, root: str, extension: str = "dll") -> DataFrame:
-    """Libraries collected below ``root`` as ``<root>/<host>/<drive>/<folders>/<file>``.
-
-    Returns ``host``, ``directory`` (from the drive letter on, ``/``-separated),
-    ``file_name`` and ``content``.  The extension matches in any case.  Spark
-    skips empty files and names starting with ``_`` or ``.``, which
-    ``scan_skipped_binaries`` returns.
+    Neither the files nor their names pass through Spark's driver: one task
+    lists the host folders, and each host's files are listed and read in the
+    task that gets the host.
     """
-    files = (
-        spark.read.format("binaryFile")
-        .option("recursiveFileLookup", "true")
-        .option("pathGlobFilter", _case_insensitive_glob(extension))
-        .load(root)
-    )
-    path = store.without_scheme(F.col("path"))
-    rest = F.substring(path, F.lit(store.root_length(spark, root) + 1), F.length(path))
-    return (
-        files.select(rest.alias("_rest"), "content")
-        .select(
-            F.substring_index("_rest", "/", 1).alias("host"),
-            F.substring_index("_rest", "/", -1).alias("file_name"),
-            "_rest",
-            "content",
-        )
-        .select(
-            "host",
-            F.expr("substr(_rest, length(host) + 2, length(_rest) - length(host) - length(file_name) - 2)")
-            .alias("directory"),
-            "file_name",
-            "content",
-        )
-    )
-
+    base = re.sub("^s3[an]:", "s3:", re.sub("^file:/+", "/", store.full_path(spark, root)))
 
-def scan_skipped_binaries(spark: SparkSession, root: str, extension: str = "dll") -> DataFrame:
-    """The libraries below ``root`` that ``scan_binaries`` can't see, in the same columns.
+    def hosts(batches):
+        import pandas as pd
+        from pyarrow import fs
 
-    These are empty files, and those with a file or folder name that starts
-    with ``_`` or ``.``.  Each task lists the folders of its hosts.
-    """
-    base = re.sub("^file:/+", "/", root.rstrip("/"))
+        for _ in batches:
+            storage, folder = fs.FileSystem.from_uri(base)
+            found = storage.get_file_info(fs.FileSelector(folder, allow_not_found=True))
+            yield pd.DataFrame({"host": [f.base_name for f in found if f.type == fs.FileType.Directory]}, dtype=object)
 
     def read(batches):
         import pandas as pd
         from pyarrow import fs
 
         storage, folder = fs.FileSystem.from_uri(base)
-        for hosts in batches:
-            for host in hosts["host"]:
-                rows = []
+        columns = ["host", "directory", "file_name", "content"]
+        rows, size = [], 0
+        for batch in batches:
+            for host in batch["host"]:
                 for found in storage.get_file_info(fs.FileSelector(f"{folder}/{host}", recursive=True)):
-                    below = found.path[len(folder) + 1 :]
-                    skipped = found.size == 0 or any(part[0] in "_." for part in below.split("/"))
-                    if found.is_file and skipped and below.lower().endswith(f".{extension.lower()}"):
+                    below = found.path[len(folder.rstrip("/")) + 1 :]
+                    hidden = found.size == 0 or any(part[0] in "_." for part in below.split("/"))
+                    if found.is_file and hidden == skipped and below.lower().endswith(f".{extension.lower()}"):
                         directory, _, name = below[len(host) + 1 :].rpartition("/")
                         with storage.open_input_stream(found.path) as file:
                             rows.append((host, directory, name, file.read()))
-                yield pd.DataFrame(rows, columns=["host", "directory", "file_name", "content"])
+                        size += found.size
+                        if size > BYTES_AT_ONCE or len(rows) >= FILES_AT_ONCE:
+                            yield pd.DataFrame(rows, columns=columns)
+                            rows, size = [], 0
+        yield pd.DataFrame(rows, columns=columns)
 
-    names = [(name,) for name in store.list_names(spark, root) if store.is_dir(spark, f"{root.rstrip('/')}/{name}")]
-    hosts = spark.createDataFrame(names, "host string").repartition(spark.sparkContext.defaultParallelism)
-    return hosts.mapInPandas(read, "host string, directory string, file_name string, content binary")
+    tasks = TASKS_PER_CORE * spark.sparkContext.defaultParallelism
+    listed = spark.range(1, numPartitions=1).mapInPandas(hosts, "host string").repartition(tasks)
+    return listed.mapInPandas(read, "host string, directory string, file_name string, content binary")
+
+
+def scan_binaries(spark: SparkSession, root: str, extension: str = "dll") -> DataFrame:
+    """Libraries collected below ``root`` as ``<root>/<host>/<drive>/<folders>/<file>``.
+
+    Returns ``host``, ``directory`` (from the drive letter on, ``/``-separated),
+    ``file_name`` and ``content``.  The extension matches in any case.  Empty
+    files and names starting with ``_`` or ``.``, which Spark's readers skip,
+    are left to ``scan_skipped_binaries``.
+    """
+    return _scan(spark, root, extension, skipped=False)
+
+
+def scan_skipped_binaries(spark: SparkSession, root: str, extension: str = "dll") -> DataFrame:
+    """The libraries below ``root`` that ``scan_binaries`` leaves out, in the same columns.
+
+    These are empty files, and those with a file or folder name that starts
+    with ``_`` or ``.``.
+    """
+    return _scan(spark, root, extension, skipped=True)
 
 
 def write_inventory_csv(inventory: DataFrame, path: str) -> None:

@@ -37,6 +37,12 @@ def root_length(spark: SparkSession, root: str) -> int:
     return len(fs.makeQualified(jpath).toUri().getPath().rstrip("/")) + 1
 
 
+def full_path(spark: SparkSession, path: str) -> str:
+    """A path with its file system, whichever way it was written."""
+    fs, jpath = _hadoop_path(spark, path)
+    return fs.makeQualified(jpath).toString()
+
+
 def without_scheme(path: Column) -> Column:
     """A listed file's path without its file system."""
     return F.regexp_replace(path, "^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", "")

@@ -57,3 +57,10 @@ def test_empty_and_hidden_libraries_count(spark, scratch_dir):
     assert {tuple(r) for r in map(lambda r: (r[0], r[1], r[2], tuple(r[3]), r[4]), found)} == {
         ("_b.dll", "", 1, ("H1",), 1), ("a.dll", "", 2, ("H1", "H2"), 1)
     }
+
+
+def test_the_driver_lists_no_collected_files(spark, scratch_dir):
+    for host in ("h1", "h2"):
+        save(f"{scratch_dir}/{host}/{BIN}/a.dll", b"text")
+    found = scan_binaries(spark, scratch_dir)
+    assert found.inputFiles() == [] and found.count() == 2
