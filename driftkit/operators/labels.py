@@ -274,15 +274,18 @@ def missing_translations(
     have in that language (ties: the smallest), and ``n_uses`` their number.
     Without any, ``translation`` is NULL.  A label with several texts gives a
     row for each.  Languages without a label file in a branch don't count there.
+    The lines are read once; what the labels say is checkpointed.
     """
     tagged = _tag_language(lines, root, prefix, dict.fromkeys([*languages, reference_language]))
-    in_branch = tagged.groupBy("branch").agg(F.collect_set("language").alias("_languages"))
-    labels = (
+    # A NULL label keeps a (branch, language) whose files hold no label line.
+    texts = (
         tagged.withColumn("label", label_id(prefix))
-        .where(F.col("label").isNotNull())
         .select("branch", "language", "label", F.expr("substr(line, length(label) + 1)").alias("contents"))
         .distinct()
+        .checkpoint()
     )
+    in_branch = texts.groupBy("branch").agg(F.collect_set("language").alias("_languages"))
+    labels = texts.where(F.col("label").isNotNull())
     originals = labels.where(F.col("language") == reference_language).drop("language")
     translated = labels.where(F.col("language") != reference_language)
 

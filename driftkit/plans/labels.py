@@ -66,7 +66,8 @@ def fill_missing_translations(spark: SparkSession, root: str) -> DataFrame:
 
     It is the one most used for the same English text in any branch.
     """
-    return lab.missing_translations(scan_label_files(spark, root), root)
+    store.ensure_checkpoint_dir(spark)
+    return lab.missing_translations(scan_label_files(spark, root, numbered=False), root)
 
 
 def malformed_label_lines(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:

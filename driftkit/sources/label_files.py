@@ -25,7 +25,9 @@ _TSV_OPTIONS = {
 }
 
 
-def scan_label_files(spark: SparkSession, root: str, prefix: str = "ABC", lang: str = "*") -> DataFrame:
+def scan_label_files(
+    spark: SparkSession, root: str, prefix: str = "ABC", lang: str = "*", numbered: bool = True
+) -> DataFrame:
     """``(path, line_no, line)`` for every line of the label files below ``root``.
 
     Files are named ``ax<prefix><lang>.ald`` (case counts; ``lang="*"`` takes
@@ -39,7 +41,9 @@ def scan_label_files(spark: SparkSession, root: str, prefix: str = "ABC", lang:
     over many tasks.  A line's number is its position within its split plus
     the number of lines of the file's earlier splits: positions come from a
     window over one split (never more than a split's rows), and the counts
-    per split from an aggregation that combines map-side.
+    per split from an aggregation that combines map-side.  Jobs that don't need
+    the numbers leave them out with ``numbered=False``: the files are then read
+    once, and no line is shuffled.
     """
     raw = (
         spark.read.option("recursiveFileLookup", "true")
@@ -52,6 +56,11 @@ def scan_label_files(spark: SparkSession, root: str, prefix: str = "ABC", lang:
             F.col("value").alias("line"),
         )
     )
+    full = store.without_scheme(F.url_decode(F.replace(F.col("_uri"), F.lit("+"), F.lit("%2B"))))
+    below = F.substring(full, F.lit(store.root_length(spark, root) + 1), F.length(full))
+    path = F.concat(F.lit(root.rstrip("/") + "/"), below)
+    if not numbered:  # the reader itself drops a byte order mark
+        return raw.select(path.alias("path"), "line")
     split = ["_uri", "_start"]
     positioned = raw.withColumn("_pos", F.row_number().over(Window.partitionBy(*split).orderBy("_seq")))
     earlier = Window.partitionBy("_uri").orderBy("_start").rowsBetween(Window.unboundedPreceding, -1)
@@ -61,9 +70,6 @@ def scan_label_files(spark: SparkSession, root: str, prefix: str = "ABC", lang:
         .select(*split, F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
     )
     line_no = (F.col("_offset") + F.col("_pos")).cast("bigint")
-    full = store.without_scheme(F.url_decode(F.replace(F.col("_uri"), F.lit("+"), F.lit("%2B"))))
-    below = F.substring(full, F.lit(store.root_length(spark, root) + 1), F.length(full))
-    path = F.concat(F.lit(root.rstrip("/") + "/"), below)
     return positioned.join(offsets, split).select(
         path.alias("path"),
         line_no.alias("line_no"),

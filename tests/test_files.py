@@ -64,3 +64,11 @@ def test_the_driver_lists_no_collected_files(spark, scratch_dir):
         save(f"{scratch_dir}/{host}/{BIN}/a.dll", b"text")
     found = scan_binaries(spark, scratch_dir)
     assert found.inputFiles() == [] and found.count() == 2
+
+
+def test_label_files_are_read_once(spark, scratch_dir):
+    save(f"{scratch_dir}/vc/main/axABCen-us.ald", "\ufeff@ABC1 Save\n".encode())
+    save(f"{scratch_dir}/vc/main/axABCde-de.ald", b"; empty\n")
+    found = fill_missing_translations(spark, f"{scratch_dir}/vc")
+    assert found.inputFiles() == []  # all from the checkpoint
+    assert [tuple(r) for r in found.collect()] == [("main", "de-de", "@ABC1", " Save", None, 0)]
