@@ -21,6 +21,7 @@ DEFAULT_ROOT = "/vc"
 DEFAULT_PREFIX = "ABC"
 DEFAULT_LANGUAGE = "en-us"
 DEFAULT_LANGUAGES = ("en-us", "es-mx", "de-de")
+LINES_PER_TASK = 1_500_000
 
 # Java regex class of white space, spelled out so every engine agrees on it.
 _SPACE = r"[ \t\n\x0B\f\r]"
@@ -167,13 +168,17 @@ def label_variants(labels: DataFrame) -> DataFrame:
     )
 
 
-def duplicate_label_definitions(labels: DataFrame) -> DataFrame:
+def duplicate_label_definitions(labels: DataFrame, n_lines: int = 0) -> DataFrame:
     """Labels defined more than once in one file, with their number of distinct texts.
 
-    ``labels`` carries ``path`` (see ``branch_labels(keep=["path"])``).
+    ``labels`` carries ``path`` (see ``branch_labels(keep=["path"])``).  They
+    are dealt out by file and label before they are counted, to more tasks the
+    more lines (``n_lines``) there are, so that no task has to hold many texts.
     """
+    tasks = int(labels.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        labels.groupBy("branch", "path", "label")
+        labels.repartition(max(tasks, n_lines // LINES_PER_TASK + 1), "path", "label")
+        .groupBy("branch", "path", "label")
         .agg(
             F.count(F.lit(1)).alias("n_definitions"),
             F.countDistinct("contents").alias("n_variants"),

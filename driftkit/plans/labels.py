@@ -53,7 +53,8 @@ def label_changes_between_branches(
 
 def duplicate_label_definitions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Labels defined more than once within one file."""
-    return lab.duplicate_label_definitions(lab.branch_labels(_lines(spark, tables_dir), keep=["path"]))
+    lines = _lines(spark, tables_dir)
+    return lab.duplicate_label_definitions(lab.branch_labels(lines, keep=["path"]), lines.count())
 
 
 def label_coverage_by_language(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -168,3 +168,11 @@ def test_table_lines_written_as_files_scan_back(spark, odd, scratch_dir):
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert len(expected) > 1000
     assert got == expected
+
+
+def test_duplicate_definitions_are_counted_in_more_tasks_for_more_lines(spark):
+    rows = [("main", "a", "@ABC1", " x"), ("main", "a", "@ABC1", " y"), ("main", "a", "@ABC1", " x"), ("main", "b", "@ABC1", " x")]
+    labels = spark.createDataFrame(rows, "branch string, path string, label string, contents string")
+    found = lab.duplicate_label_definitions(labels, n_lines=30_000_000)
+    assert [tuple(r) for r in found.collect()] == [("main", "a", "@ABC1", 3, 2)]
+    assert found.rdd.getNumPartitions() == 21
