@@ -6,6 +6,10 @@ is the order of a depth-first walk through their trie: each word goes on from
 the forward states of the characters it shares with the one before, and only
 new characters are searched.
 
+The pieces' trie has links from each node to the node of its longest proper
+suffix (Aho and Corasick), so one node stands for all pieces begun so far, and
+one step per character finds every piece that ends there.
+
 The state of a prefix is its best segmentation's last piece.  For a unigram
 vocabulary that is the one with the highest sum of scores.  For a vocabulary of
 merges it is the only piece that merging would leave next to the piece before
@@ -17,17 +21,20 @@ Characters outside the vocabulary become byte pieces.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
 
 from driftkit.llm.workers import returns_memory
 
 MARK = "▁"
-TEXTS_AT_ONCE = 256
+NEVER = -np.inf
+TEXTS_AT_ONCE = 1024
 CHARS_AT_ONCE = 2_000_000
 WORDS_KEPT = 600_000
 
@@ -48,44 +55,102 @@ class Vocabulary:
         self.bytes = [names[i].replace(MARK, " ").encode() if i in self.scores else b"" for i in range(len(names))]
         for b, i in enumerate(self.byte_ids):
             self.bytes[i] = bytes([b])
-        self.trie: dict = {}
+        self.names = names
+        self.sizes = [*map(len, names), 1]
+        self.ranks = {name: self.scores[i] for name, i in self.ids.items()}
+        self.histories: dict[int, list[tuple[float, str, str]]] = {}
+        self.neighbours: list[dict[int, bool]] = [{} for _ in names]
+        self._link()
+
+    def _link(self) -> None:
+        """Build the trie: per node its next nodes, its suffix node, and the pieces that end there, longest first."""
+        self.steps: list[dict[str, int]] = [{}]
+        own = [-1]
         for name, i in self.ids.items():
-            node = self.trie
+            node = 0
             for char in name:
-                node = node.setdefault(char, {})
-            node[None] = i
-        self.names = names
-        self.neighbours: dict[tuple[int, int], bool] = {}
-
-    def _merged(self, text: str) -> list[str]:
-        """Merge neighbours, best score first and leftmost of equal ones, until no merge is a piece."""
-        parts = list(text)
-        while len(parts) > 1:
-            ranks = [self.scores.get(self.ids.get(a + b, -1), -np.inf) for a, b in zip(parts, parts[1:], strict=False)]
-            best = max(ranks)
-            if best == -np.inf:
-                break
-            at = ranks.index(best)
-            parts[at : at + 2] = [parts[at] + parts[at + 1]]
-        return parts
+                following = self.steps[node].get(char)
+                if following is None:
+                    following = self.steps[node][char] = len(own)
+                    self.steps.append({})
+                    own.append(-1)
+                node = following
+            own[node] = i
+        self.suffix = [0] * len(own)
+        self.ending: list[tuple[tuple[int, int], ...]] = [()] * len(own)
+        level = [0]
+        while level:
+            below = []
+            for node in level:
+                for char, following in self.steps[node].items():
+                    suffix = self.suffix[following] = self._step(self.suffix[node], char) if node else 0
+                    piece = own[following]
+                    self.ending[following] = (((self.sizes[piece], piece),) if piece >= 0 else ()) + self.ending[suffix]
+                    below.append(following)
+            level = below
+
+    def _step(self, node: int, char: str) -> int:
+        """The node of the longest suffix, after one more character, that begins a piece."""
+        while not (following := self.steps[node].get(char, 0)) and node:
+            node = self.suffix[node]
+        return following
+
+    def _history(self, piece: int) -> list[tuple[float, str, str]]:
+        """How merging builds a piece from its characters: each merge's score, and the first and last part before it.
+
+        Neighbours merge best score first, and leftmost of equal ones.  The last
+        entry is the whole piece, which merges no more; a piece that merging
+        never builds has no entries.
+        """
+        known = self.histories.get(piece)
+        if known is None:
+            parts, known = list(self.names[piece]), []
+            while True:
+                ranks = [self.ranks.get(a + b, NEVER) for a, b in pairwise(parts)]
+                best = max(ranks, default=NEVER)
+                known.append((best, parts[0], parts[-1]))
+                if best == NEVER:
+                    break
+                at = ranks.index(best)
+                parts[at : at + 2] = [parts[at] + parts[at + 1]]
+            known = self.histories[piece] = known if len(parts) == 1 else []
+        return known
+
+    def _stay_apart(self, before: int, piece: int) -> bool:
+        """Whether merging builds both pieces before it would merge across their border."""
+        left, right = self._history(before), self._history(piece)
+        if not (left and right):
+            return False
+        i = j = 0
+        while True:
+            (merge_left, _, end), (merge_right, begin, _) = left[i], right[j]
+            across = self.ranks.get(end + begin, NEVER)
+            best = max(merge_left, across, merge_right)
+            if best == NEVER:
+                return True
+            if merge_left == best:
+                i += 1
+            elif across == best:
+                return False
+            else:
+                j += 1
 
     def _fits(self, before: int, piece: int) -> bool:
         """Whether merging leaves these two pieces side by side; ``before`` is -1 at a start."""
-        known = self.neighbours.get((before, piece))
-        if known is None:
-            parts = [self.names[i] for i in (before, piece) if i >= 0]
-            known = self.neighbours[before, piece] = self._merged("".join(parts)) == parts
+        known = self._stay_apart(before, piece) if before >= 0 else bool(self._history(piece))
+        self.neighbours[piece][before] = known
         return known
 
-    def encode_sorted(self, words: list[str]) -> Iterator[list[int]]:
-        """Ids of each of the sorted words.
+    def encode_sorted(self, words: Iterable[str]) -> Iterator[list[int]]:
+        """Ids of each of the sorted, distinct words.
 
-        ``last``, ``begins`` and ``total`` hold the state after each character
-        of the current word; ``open_`` the trie nodes that pieces begun earlier
-        have reached.
+        ``last``, ``total`` and ``nodes`` hold the state after each character of
+        the current word: the last piece (-1: none), the sum of scores (not
+        kept for merges) and the trie's node.
         """
-        last, begins, total = [-1], [0], [0.0]
-        open_: list[list[tuple[int, dict]]] = [[(0, self.trie)]]
+        steps, suffix, ending, sizes, neighbours = self.steps, self.suffix, self.ending, self.sizes, self.neighbours
+        merges, scores = self.merges, self.scores
+        last, total, nodes = [-1], [0.0], [0]
         previous = ""
         for word in words:
             shared = 0
@@ -93,48 +158,60 @@ class Vocabulary:
                 if a != b:
                     break
                 shared += 1
-            del last[shared + 1 :], begins[shared + 1 :], total[shared + 1 :], open_[shared + 1 :]
-            for end in range(shared + 1, len(word) + 1):
-                char = word[end - 1]
-                reached, best = [], None
-                for start, node in open_[-1]:
-                    node = node.get(char)
-                    if node is None:
-                        continue
-                    reached.append((start, node))
-                    piece = node.get(None)
-                    if piece is None or (best is not None and self.merges):
-                        continue
-                    if self.merges:
-                        if self._fits(last[start], piece):
-                            best = (0.0, piece, start)
-                    elif best is None or total[start] + self.scores[piece] > best[0]:
-                        best = (total[start] + self.scores[piece], piece, start)
-                if best is None:
-                    best = (total[-1], -1, end - 1)
-                total.append(best[0])
-                last.append(best[1])
-                begins.append(best[2])
-                reached.append((end, self.trie))
-                open_.append(reached)
+            del last[shared + 1 :], total[shared + 1 :], nodes[shared + 1 :]
+            node = nodes[-1]
+            for char in word[shared:]:
+                while not (following := steps[node].get(char, 0)) and node:
+                    node = suffix[node]
+                node = following
+                best = -1
+                if merges:
+                    for size, piece in ending[node]:
+                        before = last[-size]
+                        fits = neighbours[piece].get(before)
+                        if fits or (fits is None and self._fits(before, piece)):
+                            best = piece
+                            break
+                else:
+                    score = total[-1]
+                    for size, piece in ending[node]:
+                        reached = total[-size] + scores[piece]
+                        if best < 0 or reached > score:
+                            best, score = piece, reached
+                    total.append(score)
+                last.append(best)
+                nodes.append(node)
             previous = word
             ids: list[int] = []
             end = len(word)
             while end:
-                if last[end] >= 0:
-                    ids.append(last[end])
+                piece = last[end]
+                if piece >= 0:
+                    ids.append(piece)
                 else:
                     ids += [self.byte_ids[b] for b in reversed(word[end - 1].encode("utf-8", "replace"))]
-                end = begins[end]
-            yield ids[::-1]
+                end -= sizes[piece]
+            ids.reverse()
+            yield ids
 
     def decode(self, ids: list[int]) -> str:
         """The text of some ids, without the blank that encoding puts first."""
-        table = self.bytes
-        return b"".join([table[i] for i in ids]).decode("utf-8", "replace").removeprefix(" ")
+        return b"".join(map(self.bytes.__getitem__, ids)).decode("utf-8", "replace").removeprefix(" ")
+
+
+_GAP = re.compile("(?<=[^ ]) ")
 
 
-_WORD = re.compile(f"{MARK}*[^{MARK}]+|{MARK}+")
+def _words(texts: list[str]) -> pa.ListArray:
+    """The words of each text with the blanks before them; the first has one more.  Empty texts are null."""
+    cut: list[str | None] = []
+    for text in texts:
+        text = text.replace(MARK, " ")
+        if text[:1] == " " or "  " in text:
+            cut.append(_GAP.sub(f"{MARK} ", f" {text}"))
+        else:
+            cut.append(" " + text.replace(" ", f"{MARK} ") if text else None)
+    return pc.split_pattern(pa.array(cut, pa.large_string()), MARK)
 
 
 class Encoder:
@@ -154,19 +231,20 @@ class Encoder:
         """All ids of the texts in a row, and where each text ends in it."""
         if len(self.numbers) > self.words_kept:
             self.forget()
-        cut = [_WORD.findall((MARK + t).replace(" ", MARK)) if t else [] for t in texts]
-        new = sorted({w for words in cut for w in words if w not in self.numbers})
+        cut = _words(texts)
+        coded = cut.flatten().dictionary_encode()
+        words = pc.replace_substring(coded.dictionary, " ", MARK).to_numpy(zero_copy_only=False)
+        new = sorted([w for w in words if w not in self.numbers])
         encoded = list(self.vocabulary.encode_sorted(new))
         self.numbers.update(zip(new, range(len(self.numbers), len(self.numbers) + len(new)), strict=True))
-        self.flat = np.concatenate([self.flat, np.array([i for ids in encoded for i in ids], np.int32)])
-        self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum([len(ids) for ids in encoded], dtype=np.int64)])
+        self.flat = np.concatenate([self.flat, np.fromiter(chain.from_iterable(encoded), np.int32)])
+        self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum([*map(len, encoded)], dtype=np.int64)])
 
-        numbers = self.numbers
-        order = np.array([numbers[w] for words in cut for w in words], np.int64)
+        order = np.fromiter(map(self.numbers.__getitem__, words), np.int64)[coded.indices.to_numpy()]
         lengths = self.ends[order + 1] - self.ends[order]
         ends = np.concatenate(([0], np.cumsum(lengths)))
         source = np.arange(ends[-1]) + np.repeat(self.ends[order] - ends[:-1], lengths)
-        return self.flat[source], ends[np.cumsum([0, *map(len, cut)])]
+        return self.flat[source], ends[np.cumsum([0, *pc.list_value_length(cut).fill_null(0).to_pylist()])]
 
 
 def _groups(texts: pa.Array) -> Iterator[tuple[int, list[str | None]]]:
@@ -199,9 +277,8 @@ def encode_documents(documents: DataFrame, model: bytes, words_kept: int = WORDS
         for batch in batches:
             for start, texts in _groups(batch["text"]):
                 ids, ends = encoder.encode([t or "" for t in texts])
-                listed = ids.tolist()
                 back = [
-                    encoder.vocabulary.decode(listed[a:b]) == (t or "")
+                    encoder.vocabulary.decode(ids[a:b].tolist()) == (t or "")
                     for a, b, t in zip(ends[:-1].tolist(), ends[1:].tolist(), texts, strict=True)
                 ]
                 tokens = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids, pa.int32()))

@@ -9,6 +9,7 @@ import gzip
 import lzma
 import os
 import re
+import sys
 import unicodedata
 import zlib
 from collections import Counter
@@ -114,7 +115,7 @@ def test_encoding_equals_the_library_and_decodes(spark):
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
         model = file.read()
     library = SentencePieceProcessor(model_proto=model)
-    texts = ["  two  blanks ", "Hello world\n\t漢字 🙂 naïve", "a" * 70, "thinging thing things", "", None]
+    texts = ["  two  blanks ", "Hello world\n\t漢字 🙂 naïve", "a" * 70, "thinging thing things", "\n one.\nTwo\n\n  three \n", "", None]
     encoder = Encoder(model)
     for text in texts[:-1]:
         ids, _ = encoder.encode([text])
@@ -123,6 +124,30 @@ def test_encoding_equals_the_library_and_decodes(spark):
     assert len(rows) == len(texts + ODD_TEXTS) and all(r.round_trip and r.n_tokens == len(r.token_ids) for r in rows)
 
 
+def test_encoding_new_words_takes_few_steps():
+    """Python's steps for each character of made-up words, which are mostly new."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
+        encoder = Encoder(file.read())
+    rng = np.random.default_rng(5)
+    text = " ".join("".join(w) for w in rng.choice(["th", "in", "er", "on", "at", "ing", "ed", "ly"], (10_000, 5)))
+    steps = 0
+
+    def count(frame, event, _):
+        nonlocal steps
+        frame.f_trace_opcodes, frame.f_trace_lines = True, False
+        steps += event == "opcode"
+        return count
+
+    before = sys.gettrace()
+    sys.settrace(count)
+    try:
+        ids, _ = encoder.encode([text])
+    finally:
+        sys.settrace(before)
+    assert encoder.vocabulary.decode(ids.tolist()) == text
+    assert steps < 70 * len(text)
+
+
 def test_a_source_without_weight_gives_nothing(spark):
     documents = spark.createDataFrame([(i, "ab"[i % 2], 10) for i in range(20)], "doc_id long, source string, size long")
     weights = spark.createDataFrame([("a", 1.0), ("b", 0.0)], "source string, weight double")
